@@ -121,7 +121,11 @@ def listing_keywords_text_order(docs: DataFrame, listing_id: int, k: int = 100)
 
     This reproduces the legacy report, where ``9.5E-4`` outranks ``80.0``.
     """
-    scores = listing_term_scores(docs, listing_id)
+    return top_by_score_text(listing_term_scores(docs, listing_id), k)
+
+
+def top_by_score_text(scores: DataFrame, k: int) -> DataFrame:
+    """The ``k`` first ``(term, score)`` rows in descending order of the score's text."""
     return scores.orderBy(F.desc(F.col("score").cast("string")), F.asc("term")).limit(k)
 
 
