@@ -2,9 +2,11 @@
 
 The calendar is the largest table and one multi-unit listing can hold a
 large share of its rows, with disagreeing flags for the same day. Every
-operator here first reduces to distinct ``(listing_id, date)`` facts with a
-map-side combining aggregate, so a hot listing shrinks to at most one row
-per day and partition before any shuffle.
+operator here combines rows map-side before the shuffle: per listing it
+gathers the set of distinct date texts (all of them, and the free ones), so
+a hot listing shrinks to at most one entry per calendar day in each task,
+and a single shuffle on the listing id does the rest. A set is bounded by
+the number of days the calendar spans, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -36,17 +38,23 @@ def available_listings(listings_clean: DataFrame, calendar: DataFrame, date: str
     )
 
 
-def daily_availability(calendar: DataFrame) -> DataFrame:
-    """``(listing_id, date, free)``: one row per listing and date text; free if any unit is."""
-    return calendar.groupBy("listing_id", "date").agg(F.max(_is_free()).alias("free"))
+def date_sets(calendar: DataFrame) -> DataFrame:
+    """``(listing_id, dates, free_dates)``: distinct date texts per listing, and those free.
+
+    A date is free when any of its rows (any unit) says 't'.
+    """
+    return calendar.groupBy("listing_id").agg(
+        F.collect_set("date").alias("dates"),
+        F.collect_set(F.when(_is_free(), F.col("date"))).alias("free_dates"),
+    )
 
 
 def occupancy_by_listing(calendar: DataFrame) -> DataFrame:
     """Days, free days, booked days and the booked share per calendar listing."""
-    per_day = daily_availability(calendar)
-    out = per_day.groupBy("listing_id").agg(
-        F.count("*").alias("days"),
-        F.count_if("free").alias("free_days"),
+    out = date_sets(calendar).select(
+        "listing_id",
+        F.size("dates").cast("bigint").alias("days"),
+        F.size("free_dates").cast("bigint").alias("free_days"),
     )
     booked = F.col("days") - F.col("free_days")
     return out.select(
@@ -55,11 +63,16 @@ def occupancy_by_listing(calendar: DataFrame) -> DataFrame:
 
 
 def free_listings_by_city_date(listings_clean: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Number of listings free on each date in each city; unknown calendar ids drop out."""
-    free = calendar.where(_is_free()).select("listing_id", "date").distinct()
+    """Number of listings free on each date in each city; unknown calendar ids drop out.
+
+    Free dates are gathered per listing first, so the join to the listings
+    sees one row per listing and inherits the calendar's partitioning.
+    """
+    free = calendar.where(_is_free()).groupBy("listing_id").agg(F.collect_set("date").alias("dates"))
     cities = listings_clean.select("id", "city")
     joined = free.join(cities, free["listing_id"] == cities["id"])
-    return joined.groupBy("city", "date").agg(F.count("*").alias("n_free"))
+    per_day = joined.select("city", F.explode("dates").alias("date"))
+    return per_day.groupBy("city", "date").agg(F.count("*").alias("n_free"))
 
 
 def free_listings_by_date(calendar: DataFrame) -> DataFrame:

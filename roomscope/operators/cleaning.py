@@ -54,7 +54,8 @@ def coerce_coordinates(listings: DataFrame, sentinel: float | None = None) -> Da
 
 def clean_calendar(calendar: DataFrame) -> DataFrame:
     """Typed calendar rows: the day as a date, availability as a flag, price as a number."""
-    day = F.when(F.col("date").rlike(ISO_DATE_PATTERN), F.try_to_date("date", "yyyy-MM-dd"))
+    # The pattern fixes the shape; the cast rejects impossible days such as 2017-02-30.
+    day = F.when(F.col("date").rlike(ISO_DATE_PATTERN), F.col("date").try_cast("date"))
     return calendar.select(
         "listing_id",
         day.alias("day"),

@@ -82,9 +82,17 @@ def inverse_document_frequency(docs: DataFrame) -> DataFrame:
 
 
 def _target_terms(docs: DataFrame, listing_id: int) -> DataFrame:
-    target = docs.where(F.col("id") == listing_id)
-    require_rows(target, f"listing id {listing_id}")
-    return target.select(F.explode("tokens").alias("term"), F.size("tokens").alias("n_words"))
+    """The target's tokens as a small local table ``(term, n_words)``.
+
+    One description is fetched (a single row, bounded by one text) and its
+    tokens become a local relation that is broadcast where it is joined.
+    """
+    rows = docs.where(F.col("id") == listing_id).select("tokens").take(1)
+    if not rows:
+        raise ValueError(f"unknown listing id {listing_id}")
+    tokens = rows[0]["tokens"]
+    spark = docs.sparkSession
+    return spark.createDataFrame([(t, len(tokens)) for t in tokens], "term string, n_words int")
 
 
 def listing_term_matches(docs: DataFrame, listing_id: int) -> DataFrame:

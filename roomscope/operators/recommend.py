@@ -7,7 +7,8 @@ more (``price <= target_price * (1 + pct / 100)`` in double arithmetic, so
 target itself may qualify. Alternatives rank by how many of their amenities
 the target also has, then by id.
 
-For one target the target row is broadcast (a single row). For every
+For one target, the target's row is fetched once and its values become
+literals in the candidate filter, so no join is needed. For every
 listing as target at once, pairs come from an equi-join on a 3-D grid over
 unit vectors rather than from a cross join: two points closer than ``km``
 along the sphere are closer than a chord ``c`` in space, so each candidate is
@@ -17,14 +18,13 @@ touches, and each target looks only in its own cell.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
 from roomscope.functions.geo import chord_threshold, haversine_km, unit_vector
 from roomscope.functions.text import amenity_list
 from roomscope.operators.availability import listings_free_on_date
-from roomscope.operators.keywords import require_rows
 
 # Relative and absolute slack on the grid's chord bound so rounding can never
 # hide a qualifying pair; the exact distance test is applied afterwards.
@@ -40,59 +40,64 @@ def _price_ceiling(target_price: Column, pct: float) -> Column:
     return target_price * F.lit(1 + float(pct) / 100)
 
 
-def target_row(listings: DataFrame, listing_id: int) -> DataFrame:
-    """The target's attributes as ``t_*`` columns; fails for an unknown id."""
-    target = listings.where(F.col("id") == listing_id).select(
-        F.col("room_type").alias("t_room_type"),
-        F.col("price").alias("t_price"),
-        F.col("latitude").alias("t_latitude"),
-        F.col("longitude").alias("t_longitude"),
-        amenity_list("amenities").alias("t_amenities"),
+def target_row(listings: DataFrame, listing_id: int) -> Row:
+    """The target's attributes, fetched once; fails for an unknown id.
+
+    The id filter is pushed below the de-duplicating aggregate of the
+    source, so the lookup is one pass over the data and returns one row.
+    """
+    rows = (
+        listings.where(F.col("id") == listing_id)
+        .select("room_type", "price", "latitude", "longitude", amenity_list("amenities").alias("amenity_list"))
+        .take(1)
     )
-    require_rows(target, f"listing id {listing_id}")
-    return target
+    if not rows:
+        raise ValueError(f"unknown listing id {listing_id}")
+    return rows[0]
 
 
-def _with_target(listings: DataFrame, listing_id: int) -> DataFrame:
-    # The target is exactly one row: a broadcast of proven size.
-    return listings.crossJoin(F.broadcast(target_row(listings, listing_id)))
+def _double(value: float | None) -> Column:
+    return F.lit(value).cast("double")
 
 
-def _distance() -> Column:
-    return haversine_km(F.col("t_latitude"), F.col("t_longitude"), F.col("latitude"), F.col("longitude"))
+def _strings(values: list[str]) -> Column:
+    return F.array(*[F.lit(v) for v in values]).cast("array<string>")
+
+
+def _distance_from(target: Row) -> Column:
+    return haversine_km(_double(target["latitude"]), _double(target["longitude"]), F.col("latitude"), F.col("longitude"))
 
 
 def distance_to_target(listings: DataFrame, listing_id: int) -> DataFrame:
     """``(id, distance_km)`` from the target to every listing, itself at 0 km."""
-    return _with_target(listings, listing_id).select("id", _distance().alias("distance_km"))
+    target = target_row(listings, listing_id)
+    return listings.select("id", _distance_from(target).alias("distance_km"))
 
 
 def amenity_overlap(listings: DataFrame, listing_id: int) -> DataFrame:
     """``(id, common_amenities)`` of every listing against the target's amenities."""
-    pairs = _with_target(listings, listing_id)
-    return pairs.select("id", _common_amenities(amenity_list("amenities"), F.col("t_amenities")).alias("common_amenities"))
+    target = target_row(listings, listing_id)
+    common = _common_amenities(amenity_list("amenities"), _strings(target["amenity_list"]))
+    return listings.select("id", common.alias("common_amenities"))
 
 
 def alternative_candidates(
     listings: DataFrame, calendar: DataFrame, listing_id: int, date: str, pct: float, km: float
 ) -> DataFrame:
-    """Every qualifying alternative, unranked: ``(id, name, common_amenities, distance_km, price)``."""
-    target = F.broadcast(target_row(listings, listing_id))
+    """Every qualifying alternative, unranked: ``(id, name, common_amenities, distance_km, price)``.
+
+    The target's values enter as literals, so the room-type and price tests
+    are plain comparisons that a columnar source can push into its scan.
+    """
+    target = target_row(listings, listing_id)
+    ceiling = None if target["price"] is None else target["price"] * (1 + float(pct) / 100)
     free = listings_free_on_date(calendar, date)
-    candidates = listings.join(free, listings["id"] == free["listing_id"], "left_semi")
-    pairs = candidates.crossJoin(target).where(
-        (F.col("room_type") == F.col("t_room_type"))
-        & F.col("price").isNotNull()
-        & (F.col("price") <= _price_ceiling(F.col("t_price"), pct))
-    )
-    scored = pairs.withColumn("distance_km", _distance()).where(F.col("distance_km") < km)
-    return scored.select(
-        "id",
-        "name",
-        _common_amenities(amenity_list("amenities"), F.col("t_amenities")).alias("common_amenities"),
-        "distance_km",
-        "price",
-    )
+    candidates = listings.where(
+        (F.col("room_type") == F.lit(target["room_type"])) & (F.col("price") <= _double(ceiling))
+    ).join(free, listings["id"] == free["listing_id"], "left_semi")
+    scored = candidates.withColumn("distance_km", _distance_from(target)).where(F.col("distance_km") < km)
+    common = _common_amenities(amenity_list("amenities"), _strings(target["amenity_list"]))
+    return scored.select("id", "name", common.alias("common_amenities"), "distance_km", "price")
 
 
 def alternative_listings(
@@ -103,6 +108,10 @@ def alternative_listings(
     return candidates.orderBy(F.desc("common_amenities"), F.asc("id")).limit(top_n)
 
 
+def _distance() -> Column:
+    return haversine_km(F.col("t_latitude"), F.col("t_longitude"), F.col("latitude"), F.col("longitude"))
+
+
 def _cell(v: Column, side: float) -> Column:
     return F.floor(v / side)
 

@@ -30,6 +30,7 @@ from roomscope.plans import jobs
 from roomscope.session import fresh_output_dir
 from roomscope.sources import listing_lines as lines_src
 from roomscope.sources.tables import read_table, stream_table
+from roomscope.sources.writers import read_ranked_tsv, read_report_csv
 from roomscope.streaming import availability_stream, guest_stream
 from roomscope.streaming.results import read_latest_result
 
@@ -227,38 +228,43 @@ def _job_output(spark: SparkSession, name: str) -> str:
     return fresh_output_dir(spark, name)
 
 
+def _report(spark: SparkSession, name: str, job, *tables: DataFrame) -> DataFrame:
+    """Run a CSV report job into a fresh folder and read the written report back."""
+    out = _job_output(spark, name)
+    result = job(*tables, out)
+    return read_report_csv(spark, out, result.schema)
+
+
 def city_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.city_price_report(_t(spark, data_dir, "listings"), _job_output(spark, "city_price_report"))
+    return _report(spark, "city_price_report", jobs.city_price_report, _t(spark, data_dir, "listings"))
 
 
 CITY_PRICE_REPORT_SQL = market.CITY_PRICE_REPORT_SQL
 
 
 def city_room_type_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _job_output(spark, "city_room_type_price_report")
-    return jobs.city_room_type_price_report(_t(spark, data_dir, "listings"), out)
+    return _report(spark, "city_room_type_price_report", jobs.city_room_type_price_report, _t(spark, data_dir, "listings"))
 
 
 CITY_ROOM_TYPE_PRICE_REPORT_SQL = market.CITY_ROOM_TYPE_PRICE_REPORT_SQL
 
 
 def city_nights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.city_nights_report(_t(spark, data_dir, "listings"), _job_output(spark, "city_nights_report"))
+    return _report(spark, "city_nights_report", jobs.city_nights_report, _t(spark, data_dir, "listings"))
 
 
 CITY_NIGHTS_REPORT_SQL = market.CITY_NIGHTS_REPORT_SQL
 
 
 def city_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.city_revenue_report(_t(spark, data_dir, "listings"), _job_output(spark, "city_revenue_report"))
+    return _report(spark, "city_revenue_report", jobs.city_revenue_report, _t(spark, data_dir, "listings"))
 
 
 CITY_REVENUE_REPORT_SQL = market.CITY_REVENUE_REPORT_SQL
 
 
 def host_concentration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _job_output(spark, "host_concentration_report")
-    return jobs.host_concentration_report(_t(spark, data_dir, "listings"), out)
+    return _report(spark, "host_concentration_report", jobs.host_concentration_report, _t(spark, data_dir, "listings"))
 
 
 HOST_CONCENTRATION_REPORT_SQL = market.HOST_CONCENTRATION_REPORT_SQL
@@ -266,7 +272,7 @@ HOST_CONCENTRATION_REPORT_SQL = market.HOST_CONCENTRATION_REPORT_SQL
 
 def top_hosts_by_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _job_output(spark, "top_hosts_by_city_report")
-    return jobs.top_hosts_by_city_report(_t(spark, data_dir, "listings"), out)
+    return jobs.top_hosts_by_city_report(_t(spark, data_dir, "listings"), out, keep=True)
 
 
 TOP_HOSTS_BY_CITY_REPORT_SQL = market.TOP_HOSTS_BY_CITY_REPORT_SQL
@@ -274,7 +280,7 @@ TOP_HOSTS_BY_CITY_REPORT_SQL = market.TOP_HOSTS_BY_CITY_REPORT_SQL
 
 def top_guests_by_city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _job_output(spark, "top_guests_by_city_report")
-    return jobs.top_guests_by_city_report(_t(spark, data_dir, "listings"), _t(spark, data_dir, "reviews"), out)
+    return jobs.top_guests_by_city_report(_t(spark, data_dir, "listings"), _t(spark, data_dir, "reviews"), out, keep=True)
 
 
 TOP_GUESTS_BY_CITY_REPORT_SQL = market.TOP_GUESTS_BY_CITY_REPORT_SQL
@@ -463,7 +469,9 @@ KEYWORDS_FOR_ALL_LISTINGS_SQL = _fill(keywords.KEYWORDS_FOR_ALL_LISTINGS_SQL, k=
 def listing_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _t(spark, data_dir, "listing_lines")
     target = smallest_id(lines_src.parse_listing_lines(lines))
-    return jobs.listing_keywords_job(lines, target, _job_output(spark, "listing_keywords_job"), KEYWORDS_K)
+    out = _job_output(spark, "listing_keywords_job")
+    result = jobs.listing_keywords_job(lines, target, out, KEYWORDS_K)
+    return read_ranked_tsv(spark, out, result.schema)
 
 
 LISTING_KEYWORDS_JOB_SQL = _fill(keywords.LISTING_KEYWORDS_JOB_SQL, listing_id=_MIN_PARSED_ID, k=KEYWORDS_K)
@@ -540,7 +548,8 @@ KEYWORDS_FOR_ALL_NEIGHBORHOODS_SQL = _fill(neighborhoods.KEYWORDS_FOR_ALL_NEIGHB
 
 def neighborhood_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _job_output(spark, "neighborhood_vocabulary_job")
-    return jobs.neighborhood_vocabulary_job(_t(spark, data_dir, "listing_lines"), _t(spark, data_dir, "neighborhood_map"), out)
+    lines, nmap = _t(spark, data_dir, "listing_lines"), _t(spark, data_dir, "neighborhood_map")
+    return jobs.neighborhood_vocabulary_job(lines, nmap, out, keep=True)
 
 
 NEIGHBORHOOD_VOCABULARY_JOB_SQL = neighborhoods.NEIGHBORHOOD_VOCABULARY_JOB_SQL
@@ -550,7 +559,8 @@ def neighborhood_keywords_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_map = _t(spark, data_dir, "neighborhood_map")
     name = largest_neighborhood(cleaning.clean_neighborhood_map(raw_map))
     out = _job_output(spark, "neighborhood_keywords_job")
-    return jobs.neighborhood_keywords_job(_t(spark, data_dir, "listing_lines"), raw_map, name, out, KEYWORDS_K)
+    result = jobs.neighborhood_keywords_job(_t(spark, data_dir, "listing_lines"), raw_map, name, out, KEYWORDS_K)
+    return read_ranked_tsv(spark, out, result.schema)
 
 
 NEIGHBORHOOD_KEYWORDS_JOB_SQL = _fill(neighborhoods.NEIGHBORHOOD_KEYWORDS_JOB_SQL, name=_LARGEST_NAME, k=KEYWORDS_K)
@@ -588,7 +598,8 @@ def alternative_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _t(spark, data_dir, "listing_lines")
     target = smallest_id(lines_src.parse_listing_lines(lines))
     out = _job_output(spark, "alternative_listings_job")
-    return jobs.alternative_listings_job(lines, _t(spark, data_dir, "calendar_days"), target, DATE, PCT, KM, TOP_N, out)
+    result = jobs.alternative_listings_job(lines, _t(spark, data_dir, "calendar_days"), target, DATE, PCT, KM, TOP_N, out)
+    return read_ranked_tsv(spark, out, result.schema)
 
 
 ALTERNATIVE_LISTINGS_JOB_SQL = _fill(recommend.ALTERNATIVE_LISTINGS_JOB_SQL, **_ALT)

@@ -92,10 +92,19 @@ def listing_keywords_job(listing_lines: DataFrame, listing_id, output_path: str,
     return result
 
 
-def neighborhood_vocabulary_job(listing_lines: DataFrame, neighborhood_map: DataFrame, output_path: str) -> DataFrame:
+def _kept(result: DataFrame, keep: bool) -> DataFrame:
+    # Tuple text cannot be read back exactly (a list holding only '' prints
+    # as []), so callers that want the rows too can keep them cached instead.
+    return result.persist() if keep else result
+
+
+def neighborhood_vocabulary_job(
+    listing_lines: DataFrame, neighborhood_map: DataFrame, output_path: str, keep: bool = False
+) -> DataFrame:
     """Write every neighborhood's sorted vocabulary as ``(name,[t1, t2, ...])`` lines."""
     docs = keywords.documents(parse_listing_lines(listing_lines))
     result = neighborhoods.neighborhood_vocabulary(docs, cleaning.clean_neighborhood_map(neighborhood_map))
+    result = _kept(result, keep)
     write_tuple_text(result, output_path, ["neighborhood"])
     return result
 
@@ -137,13 +146,13 @@ def host_concentration_report(listings: DataFrame, output_path: str) -> DataFram
     return _report(market.host_concentration(cleaning.clean_listings(listings)), output_path, [])
 
 
-def top_hosts_by_city_report(listings: DataFrame, output_path: str) -> DataFrame:
-    result = market.top_hosts_wide(cleaning.clean_listings(listings))
+def top_hosts_by_city_report(listings: DataFrame, output_path: str, keep: bool = False) -> DataFrame:
+    result = _kept(market.top_hosts_wide(cleaning.clean_listings(listings)), keep)
     write_tuple_text(result, output_path, ["city"])
     return result
 
 
-def top_guests_by_city_report(listings: DataFrame, reviews: DataFrame, output_path: str) -> DataFrame:
-    result = market.top_guests_wide(cleaning.clean_listings(listings), reviews)
+def top_guests_by_city_report(listings: DataFrame, reviews: DataFrame, output_path: str, keep: bool = False) -> DataFrame:
+    result = _kept(market.top_guests_wide(cleaning.clean_listings(listings), reviews), keep)
     write_tuple_text(result, output_path, ["city"])
     return result

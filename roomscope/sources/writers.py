@@ -40,6 +40,16 @@ def read_ranked_tsv(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.text(path).select(*cols)
 
 
+def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back a report written by :func:`write_report_csv`.
+
+    The writer leaves NULL unquoted-empty and writes '' as ``""``. A null
+    marker that never occurs in text keeps the reader from folding both
+    into NULL: only an unquoted empty field maps to it.
+    """
+    return spark.read.schema(schema).option("header", True).option("nullValue", "\u0001").csv(path)
+
+
 def tuple_text(df: DataFrame) -> Column:
     """One ``(a,b,...)`` line per row; arrays print as ``[x, y]``."""
     parts = []

@@ -102,3 +102,14 @@ def test_read_tsv_ignores_quotes(spark, scratch):
         f.write('id\tdescription\tprice\n1\t"open quote\t$5.00\n2\tplain\t$6.00\n')
     got = sorted(tuple(r) for r in read_tsv(spark, path).collect())
     assert got == [("1", '"open quote', "$5.00"), ("2", "plain", "$6.00")]
+
+
+def test_report_csv_round_trip_keeps_null_and_empty_apart(spark, scratch):
+    from roomscope.sources.writers import read_report_csv
+
+    df = spark.createDataFrame([(None, 1.5), ("", 2.0), ('Odd, "quoted"', 1e-7), ("Nowhere", None)],
+                               "city string, avg_price double")
+    path = os.path.join(scratch, "report2")
+    write_report_csv(df, path, ["city"])
+    back = read_report_csv(spark, path, df.schema).collect()
+    assert sorted(back, key=str) == sorted(df.collect(), key=str)
