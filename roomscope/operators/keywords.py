@@ -85,14 +85,16 @@ def _target_terms(docs: DataFrame, listing_id: int) -> DataFrame:
     """The target's tokens as a small local table ``(term, n_words)``.
 
     One description is fetched (a single row, bounded by one text) and its
-    tokens become a local relation that is broadcast where it is joined.
+    tokens come back as a literal array exploded on the JVM, a one-partition
+    table that is broadcast where it is joined.
     """
     rows = docs.where(F.col("id") == listing_id).select("tokens").take(1)
     if not rows:
         raise ValueError(f"unknown listing id {listing_id}")
     tokens = rows[0]["tokens"]
-    spark = docs.sparkSession
-    return spark.createDataFrame([(t, len(tokens)) for t in tokens], "term string, n_words int")
+    literal = F.array(*[F.lit(t) for t in tokens]).cast("array<string>")
+    one = docs.sparkSession.range(1)
+    return one.select(F.explode(literal).alias("term"), F.lit(len(tokens)).alias("n_words"))
 
 
 def listing_term_matches(docs: DataFrame, listing_id: int) -> DataFrame:

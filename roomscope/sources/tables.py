@@ -7,7 +7,8 @@ lets the Parquet reader prune columns and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
@@ -60,6 +61,56 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(table_path(data_dir, name) + "*")
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read raw text files as ``(line_no, line)`` with 1-based numbers in file order.
+
+    Files are ordered by path and lines by their position in the file. The
+    position comes from the split's start offset and the row's order within
+    its split, and dense numbers from a distributed global rank, so no step
+    gathers the lines in one task. Requires ``spark.checkpoint.dir``.
+    """
+    from roomscope.operators.ranking import with_global_rank
+
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    ranked = with_global_rank(raw, [F.col("_file"), F.col("_start"), F.col("_seq")], "line_no")
+    return ranked.select("line_no", "line")
+
+
+def read_calendar_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """A tab-separated calendar export (id, date, availability, optional price) as ``calendar_days``.
+
+    Rows whose id is not an integer, such as a header line, are dropped.
+    """
+    from roomscope.functions.parsing import parse_int64
+
+    raw = spark.read.option("sep", "\t").option("quote", "").csv(path)
+    cols = raw.columns
+
+    def field(i: int) -> Column:
+        return F.col(cols[i]) if i < len(cols) else F.lit(None).cast("string")
+
+    out = raw.select(
+        parse_int64(field(0)).alias("listing_id"), field(1).alias("date"), field(2).alias("available"),
+        field(3).alias("price"),
+    )
+    return out.where(F.col("listing_id").isNotNull())
+
+
+def read_neighborhoods_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """A headerless tab-separated id-to-name map as ``neighborhood_map``; a missing name is NULL."""
+    from roomscope.functions.parsing import parse_int64
+
+    raw = spark.read.option("sep", "\t").option("quote", "").option("mode", "PERMISSIVE").csv(path)
+    name = F.col(raw.columns[1]) if len(raw.columns) > 1 else F.lit(None).cast("string")
+    out = raw.select(parse_int64(F.col(raw.columns[0])).alias("listing_id"), name.alias("neighborhood"))
+    return out.where(F.col("listing_id").isNotNull())
+
+
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a tab-separated file with a header; every column stays text.
 
