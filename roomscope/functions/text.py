@@ -45,14 +45,15 @@ def _split_keep_inner(text: Column, sep: str, trailing: Column) -> Column:
     )
 
 
-def tokenize(normalized: Column | str) -> Column:
+def tokenize(normalized: Column | str, drop_empty: bool = False) -> Column:
     """Split normalised text on single spaces.
 
     ``''`` gives ``['']``; ``'   '`` gives ``[]``; ``' a  b  '`` gives
-    ``['', 'a', '', 'b']``.
+    ``['', 'a', '', 'b']``. With ``drop_empty`` the empty tokens are removed.
     """
     text = _col(normalized)
-    return _split_keep_inner(text, " ", F.rtrim(text))
+    tokens = _split_keep_inner(text, " ", F.rtrim(text))
+    return F.filter(tokens, lambda t: t != "") if drop_empty else tokens
 
 
 def amenity_list(c: Column | str) -> Column:

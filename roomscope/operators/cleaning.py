@@ -79,9 +79,9 @@ def normalize_descriptions(listings_clean: DataFrame) -> DataFrame:
     return listings_clean.select("id", normalize_text("description").alias("normalized"))
 
 
-def tokenize_descriptions(listings_clean: DataFrame) -> DataFrame:
+def tokenize_descriptions(listings_clean: DataFrame, drop_empty: bool = False) -> DataFrame:
     """``(id, tokens)``: each normalised description split on single spaces."""
-    return listings_clean.select("id", tokenize(normalize_text("description")).alias("tokens"))
+    return listings_clean.select("id", tokenize(normalize_text("description"), drop_empty).alias("tokens"))
 
 
 def reviewed_listings(listings_clean: DataFrame) -> DataFrame:

@@ -69,6 +69,13 @@ def listings_per_host(listings_clean: DataFrame) -> DataFrame:
     return listings_clean.groupBy("host_id").agg(F.count("*").alias("n_listings"))
 
 
+def hosts_by_listing_count(listings_clean: DataFrame) -> DataFrame:
+    """``(host_id, n_listings, rank)``: rank 1, 2, ... by count descending, then host id."""
+    from roomscope.operators.ranking import with_global_rank
+
+    return with_global_rank(listings_per_host(listings_clean), [F.desc("n_listings"), F.asc("host_id")])
+
+
 def _concentration(per_host: DataFrame, *keys: str) -> DataFrame:
     n_hosts = F.count("*")
     return per_host.groupBy(*keys).agg(

@@ -82,7 +82,13 @@ def amenity_overlap(listings: DataFrame, listing_id: int) -> DataFrame:
 
 
 def alternative_candidates(
-    listings: DataFrame, calendar: DataFrame, listing_id: int, date: str, pct: float, km: float
+    listings: DataFrame,
+    calendar: DataFrame,
+    listing_id: int,
+    date: str,
+    pct: float,
+    km: float,
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Every qualifying alternative, unranked: ``(id, name, common_amenities, distance_km, price)``.
 
@@ -92,19 +98,27 @@ def alternative_candidates(
     target = target_row(listings, listing_id)
     ceiling = None if target["price"] is None else target["price"] * (1 + float(pct) / 100)
     free = listings_free_on_date(calendar, date)
-    candidates = listings.where(
-        (F.col("room_type") == F.lit(target["room_type"])) & (F.col("price") <= _double(ceiling))
-    ).join(free, listings["id"] == free["listing_id"], "left_semi")
+    keep = (F.col("room_type") == F.lit(target["room_type"])) & (F.col("price") <= _double(ceiling))
+    if exclude_self:
+        keep = keep & (F.col("id") != listing_id)
+    candidates = listings.where(keep).join(free, listings["id"] == free["listing_id"], "left_semi")
     scored = candidates.withColumn("distance_km", _distance_from(target)).where(F.col("distance_km") < km)
     common = _common_amenities(amenity_list("amenities"), _strings(target["amenity_list"]))
     return scored.select("id", "name", common.alias("common_amenities"), "distance_km", "price")
 
 
 def alternative_listings(
-    listings: DataFrame, calendar: DataFrame, listing_id: int, date: str, pct: float, km: float, top_n: int
+    listings: DataFrame,
+    calendar: DataFrame,
+    listing_id: int,
+    date: str,
+    pct: float,
+    km: float,
+    top_n: int,
+    exclude_self: bool = False,
 ) -> DataFrame:
-    """The ``top_n`` alternatives by shared amenities, then id."""
-    candidates = alternative_candidates(listings, calendar, listing_id, date, pct, km)
+    """The ``top_n`` alternatives by shared amenities, then id; the target may be one unless excluded."""
+    candidates = alternative_candidates(listings, calendar, listing_id, date, pct, km, exclude_self)
     return candidates.orderBy(F.desc("common_amenities"), F.asc("id")).limit(top_n)
 
 
@@ -117,7 +131,13 @@ def _cell(v: Column, side: float) -> Column:
 
 
 def alternatives_for_all_listings(
-    listings_clean: DataFrame, calendar: DataFrame, date: str, pct: float, km: float, top_n: int
+    listings_clean: DataFrame,
+    calendar: DataFrame,
+    date: str,
+    pct: float,
+    km: float,
+    top_n: int,
+    exclude_self: bool = False,
 ) -> DataFrame:
     """Ranked alternatives for every listing as target: ``(target_id, rank, id, ...)``.
 
@@ -162,6 +182,8 @@ def alternatives_for_all_listings(
         & (spread["cz"] == targets["t_cz"])
         & (spread["price"] <= _price_ceiling(targets["t_price"], pct)),
     )
+    if exclude_self:
+        pairs = pairs.where(F.col("id") != F.col("target_id"))
     scored = pairs.withColumn("distance_km", _distance()).where(F.col("distance_km") < km)
     scored = scored.select(
         "target_id",

@@ -25,7 +25,6 @@ from roomscope.operators import (
     neighborhoods,
     recommend,
 )
-from roomscope.operators.ranking import with_global_rank
 from roomscope.plans import jobs
 from roomscope.session import fresh_output_dir
 from roomscope.sources import listing_lines as lines_src
@@ -110,10 +109,7 @@ PARSE_LISTING_LINES_SQL = cleaning.PARSE_LISTING_LINES_SQL
 
 def lookup_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
-    listing_id = smallest_id(parsed)
-    row = parsed.where(F.col("id") == listing_id)
-    keywords.require_rows(row, f"listing id {listing_id}")
-    return row
+    return lines_src.lookup_listing(parsed, smallest_id(parsed))
 
 
 LOOKUP_LISTING_SQL = _fill(
@@ -322,8 +318,7 @@ LISTINGS_PER_HOST_SQL = market.LISTINGS_PER_HOST_SQL
 
 
 def hosts_by_listing_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_host = market.listings_per_host(_clean(spark, data_dir))
-    return with_global_rank(per_host, [F.desc("n_listings"), F.asc("host_id")])
+    return market.hosts_by_listing_count(_clean(spark, data_dir))
 
 
 HOSTS_BY_LISTING_COUNT_SQL = market.HOSTS_BY_LISTING_COUNT_SQL

@@ -91,3 +91,15 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     rest = [c for c in PARSED_COLUMNS if c != "id"]
     first = typed.groupBy("id").agg(F.min(F.struct(*rest)).alias("row"))
     return first.select("id", *[F.col(f"row.{c}").alias(c) for c in rest])
+
+
+def lookup_listing(parsed: DataFrame, listing_id: int) -> DataFrame:
+    """The one parsed row with ``listing_id``; an unknown id is an error.
+
+    The id filter is pushed below the de-duplicating aggregate, so the check
+    and the result each cost one filtered pass over the export.
+    """
+    row = parsed.where(F.col("id") == listing_id)
+    if not row.take(1):
+        raise ValueError(f"unknown listing id {listing_id}")
+    return row

@@ -148,3 +148,16 @@ def test_text_order_ranks_by_decimal_text(spark):
     df = spark.createDataFrame([("a", 100.0), ("b", 80.0), ("c", 0.00095)], "term string, score double")
     order = [r["term"] for r in keywords.top_by_score_text(df, 3).collect()]
     assert order == ["c", "b", "a"]
+
+
+def test_exclude_self(spark, clean):
+    out = recommend.alternative_listings(clean, fx.calendar(spark), 1, fx.DAY, 50, 2, 5, exclude_self=True)
+    assert [r["id"] for r in out.collect()] == [2]
+    every = recommend.alternatives_for_all_listings(clean, fx.calendar(spark), fx.DAY, 50, 2, 5, exclude_self=True)
+    assert every.where(F.col("id") == F.col("target_id")).count() == 0
+    assert every.count() > 0
+
+
+def test_drop_empty_tokens(clean):
+    tokens = {r["id"]: r["tokens"] for r in cleaning.tokenize_descriptions(clean, drop_empty=True).collect()}
+    assert tokens[3] == ["room", "you"] and tokens[4] == []
