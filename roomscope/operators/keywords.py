@@ -142,7 +142,9 @@ def top_by_score_text(scores: DataFrame, k: int) -> DataFrame:
 def keywords_for_all_listings(docs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best terms of every listing: ``(id, rank, term, score)``."""
     counts = _term_counts_with_length(docs)
-    df = document_frequency(docs)
+    # Each (id, term) row is one listing using the term: df comes from the
+    # same aggregate, whose shuffle output is reused.
+    df = counts.groupBy("term").agg(F.count("*").alias("df"))
     scored = _with_corpus_size(counts.join(df, "term"), docs)
     scored = scored.select("id", "term", _score("n", "n_words", "n_docs", "df").alias("score"))
     w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("term"))

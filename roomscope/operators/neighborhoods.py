@@ -91,12 +91,6 @@ def _matched_documents(docs: DataFrame, neighborhood_map_clean: DataFrame) -> Da
     return pairs.join(docs, pairs["listing_id"] == docs["id"]).select("id", "neighborhood", "tokens")
 
 
-def _name_terms(docs: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
-    """Distinct ``(neighborhood, term)`` of matched listings' tokens."""
-    matched = _matched_documents(docs, neighborhood_map_clean)
-    return matched.select("neighborhood", F.explode("tokens").alias("term")).distinct()
-
-
 def neighborhood_vocabulary(docs: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
     """Every matched neighborhood with the sorted union of its listings' tokens.
 
@@ -108,16 +102,27 @@ def neighborhood_vocabulary(docs: DataFrame, neighborhood_map_clean: DataFrame)
     return terms.groupBy("neighborhood").agg(F.array_sort(F.collect_list("term")).alias("terms"))
 
 
-def _names_per_term(docs: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
-    return _name_terms(docs, neighborhood_map_clean).groupBy("term").agg(F.count("*").alias("nb"))
+def _name_term_counts(docs: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
+    """``(neighborhood, term, n)``: occurrences of each term in each matched neighborhood."""
+    matched = _matched_documents(docs, neighborhood_map_clean)
+    exploded = matched.select("neighborhood", F.explode("tokens").alias("term"))
+    return exploded.groupBy("neighborhood", "term").agg(F.count("*").alias("n"))
 
 
 def neighborhood_term_scores(docs: DataFrame, neighborhood_map_clean: DataFrame, name: str) -> DataFrame:
-    """``(term, score)`` with score = tf × (B / nb) for one neighborhood's terms."""
-    counts = _member_term_counts(docs, neighborhood_map_clean, name)
-    nb = _names_per_term(docs, neighborhood_map_clean).join(counts.select("term"), "term", "left_semi")
+    """``(term, score)`` with score = tf × (B / nb) for one neighborhood's terms.
+
+    The neighborhood's own counts and the number of names using each term
+    both come from one ``(neighborhood, term)`` count table, so the export is
+    tokenised once and the shuffle is shared.
+    """
+    member_documents(docs, neighborhood_map_clean, name)
+    counts = _name_term_counts(docs, neighborhood_map_clean)
+    own = counts.where(F.col("neighborhood") == name).select("term", "n")
+    total = own.agg(F.sum("n").alias("n_words"))
+    nb = counts.groupBy("term").agg(F.count("*").alias("nb"))
     b = neighborhood_count(neighborhood_map_clean)
-    scored = counts.join(nb, "term").crossJoin(F.broadcast(b))
+    scored = own.join(nb, "term").crossJoin(F.broadcast(total)).crossJoin(F.broadcast(b))
     score = (F.col("n") / F.col("n_words")) * (F.col("n_neighborhoods") / F.col("nb"))
     return scored.select("term", score.alias("score"))
 
@@ -129,9 +134,7 @@ def neighborhood_keywords(docs: DataFrame, neighborhood_map_clean: DataFrame, na
 
 def keywords_for_all_neighborhoods(docs: DataFrame, neighborhood_map_clean: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` best terms of every matched neighborhood: ``(neighborhood, rank, term, score)``."""
-    matched = _matched_documents(docs, neighborhood_map_clean)
-    exploded = matched.select("neighborhood", F.explode("tokens").alias("term"))
-    counts = exploded.groupBy("neighborhood", "term").agg(F.count("*").alias("n"))
+    counts = _name_term_counts(docs, neighborhood_map_clean)
     totals = counts.groupBy("neighborhood").agg(F.sum("n").alias("n_words"))
     nb = counts.groupBy("term").agg(F.count("*").alias("nb"))
     b = neighborhood_count(neighborhood_map_clean)
