@@ -1,9 +1,8 @@
 """Text normalisation and tokenisation of descriptions and amenity sets.
 
-The rules mirror the classic Java ``String.split`` behaviour the original
-pipeline relied on: leading and inner empty tokens are kept, trailing ones
-are dropped, an empty text splits into one empty token and a text made only
-of separators splits into nothing.
+The rules follow Java's ``String.split`` conventions: leading and inner
+empty tokens are kept, trailing ones are dropped, an empty text splits into
+one empty token and a text made only of separators splits into nothing.
 """
 
 from __future__ import annotations

@@ -129,7 +129,8 @@ def listing_keywords(docs: DataFrame, listing_id: int, k: int = 100) -> DataFram
 def listing_keywords_text_order(docs: DataFrame, listing_id: int, k: int = 100) -> DataFrame:
     """As :func:`listing_keywords`, but ranked by the decimal text of each score.
 
-    This reproduces the legacy report, where ``9.5E-4`` outranks ``80.0``.
+    Reports that sorted scores as text rank this way: ``9.5E-4`` comes
+    before ``80.0``, which comes before ``100.0``.
     """
     return top_by_score_text(listing_term_scores(docs, listing_id), k)
 
