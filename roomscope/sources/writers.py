@@ -47,7 +47,9 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     marker that never occurs in text keeps the reader from folding both
     into NULL: only an unquoted empty field maps to it.
     """
-    return spark.read.schema(schema).option("header", True).option("nullValue", "\u0001").csv(path)
+    reader = spark.read.schema(schema).option("header", True).option("nullValue", "\u0001")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    return reader.csv(path)
 
 
 def tuple_text(df: DataFrame) -> Column:
@@ -78,4 +80,12 @@ def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = (
     out = df.repartition(1)
     if order:
         out = out.sortWithinPartitions(*order)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    # The CSV writer trims values by default, which would merge 'Seattle '
+    # into 'Seattle'; keep text exact.
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

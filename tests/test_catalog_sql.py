@@ -44,3 +44,18 @@ def test_query_matches_sql(spark, scale, name):
     result = con.execute(getattr(catalog, name.upper() + "_SQL"))
     assert df.columns == [d[0] for d in result.description]
     assert _sorted(df.collect()) == _sorted(result.fetchall())
+
+
+REPORTS = ["city_price_report", "city_room_type_price_report", "city_nights_report", "city_revenue_report",
+           "host_concentration_report"]
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_written_reports_keep_exact_city_text(spark, data_root, name):
+    # The largest sample has city variants that differ only by a trailing space.
+    folder = os.path.join(data_root, "sf0.1")
+    con = duckdb.connect()
+    for table in SCHEMAS:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
+    df = getattr(catalog, name)(spark, folder)
+    assert _sorted(df.collect()) == _sorted(con.execute(getattr(catalog, name.upper() + "_SQL")).fetchall())

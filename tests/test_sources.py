@@ -107,7 +107,8 @@ def test_read_tsv_ignores_quotes(spark, scratch):
 def test_report_csv_round_trip_keeps_null_and_empty_apart(spark, scratch):
     from roomscope.sources.writers import read_report_csv
 
-    df = spark.createDataFrame([(None, 1.5), ("", 2.0), ('Odd, "quoted"', 1e-7), ("Nowhere", None)],
+    df = spark.createDataFrame([(None, 1.5), ("", 2.0), ('Odd, "quoted"', 1e-7), ("Nowhere", None),
+                                ("Seattle ", 3.0), (" Seattle", 4.0)],
                                "city string, avg_price double")
     path = os.path.join(scratch, "report2")
     write_report_csv(df, path, ["city"])
