@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
+from roomscope.functions.parsing import parse_price
 
 
 def _is_free() -> F.Column:
@@ -114,3 +115,77 @@ GROUP BY l.city, f.date
 FREE_LISTINGS_BY_DATE_SQL = """
 SELECT date, count(DISTINCT listing_id) AS n_free FROM calendar_days WHERE available = 't' GROUP BY date
 """
+
+
+def _month(date_text: F.Column) -> F.Column:
+    """``YYYY-MM`` of an ISO date text; NULL when the text is not a valid date."""
+    return F.date_format(F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_text.try_cast("date")), "yyyy-MM")
+
+
+def occupancy_by_city_month(listings_clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Calendar days, booked days and the booked share per city and month.
+
+    A listing's day is booked when none of its rows for that date is free.
+    Per listing, the booked dates are its dates minus its free dates (a hash
+    set difference), so each listing-day is tagged once without pairwise
+    comparisons; days whose text is not a valid ISO date are left out.
+    """
+    sets = date_sets(calendar).select(
+        "listing_id", "free_dates", F.array_except("dates", "free_dates").alias("booked_dates")
+    )
+    cities = listings_clean.select("id", "city")
+    joined = sets.join(cities, sets["listing_id"] == cities["id"])
+    tagged = F.concat(
+        F.transform("free_dates", lambda d: F.struct(d.alias("date"), F.lit(0).alias("booked"))),
+        F.transform("booked_dates", lambda d: F.struct(d.alias("date"), F.lit(1).alias("booked"))),
+    )
+    days = joined.select("city", F.explode(tagged).alias("d")).select(
+        "city", _month(F.col("d.date")).alias("month"), F.col("d.booked").alias("booked")
+    )
+    out = days.where(F.col("month").isNotNull()).groupBy("city", "month").agg(
+        F.count("*").alias("days"), F.sum("booked").cast("bigint").alias("booked_days")
+    )
+    return out.withColumn("occupancy", F.col("booked_days") / F.col("days"))
+
+
+def asking_price_by_city_date(listings_clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Free listings with an asking price and their mean price, per city and date.
+
+    A listing's price on a date is the lowest price among its free rows for
+    that date (the cheapest free unit of a multi-unit listing).
+    """
+    priced = calendar.where(_is_free()).select("listing_id", "date", parse_price("price").alias("price"))
+    per_listing = priced.where(F.col("price").isNotNull()).groupBy("listing_id", "date").agg(
+        F.min("price").alias("price")
+    )
+    cities = listings_clean.select("id", "city")
+    joined = per_listing.join(cities, per_listing["listing_id"] == cities["id"])
+    return joined.groupBy("city", "date").agg(F.count("*").alias("n_listings"), F.avg("price").alias("avg_price"))
+
+
+_SQL_MONTH = "strftime(TRY_CAST(CASE WHEN regexp_full_match({d}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {d} END AS DATE), '%Y-%m')"
+
+OCCUPANCY_BY_CITY_MONTH_SQL = q.with_ctes(
+    f"""
+SELECT l.city, month, count(*) AS days, CAST(sum(booked) AS BIGINT) AS booked_days,
+       sum(booked) / count(*) AS occupancy
+FROM (SELECT listing_id, {_SQL_MONTH.format(d='date')} AS month,
+             CASE WHEN bool_or(available = 't') THEN 0 ELSE 1 END AS booked
+      FROM calendar_days GROUP BY listing_id, date) c
+JOIN clean_listings l ON l.id = c.listing_id
+WHERE month IS NOT NULL
+GROUP BY l.city, month
+""",
+    clean_listings=q.CLEAN_LISTINGS,
+)
+
+ASKING_PRICE_BY_CITY_DATE_SQL = q.with_ctes(
+    f"""
+SELECT l.city, c.date, count(*) AS n_listings, avg(c.price) AS avg_price
+FROM (SELECT listing_id, date, min({q.price('price')}) AS price FROM calendar_days
+      WHERE available = 't' AND {q.price('price')} IS NOT NULL GROUP BY listing_id, date) c
+JOIN clean_listings l ON l.id = c.listing_id
+GROUP BY l.city, c.date
+""",
+    clean_listings=q.CLEAN_LISTINGS,
+)

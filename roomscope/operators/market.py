@@ -280,3 +280,29 @@ AMENITY_COUNTS_BY_CITY_SQL = q.with_ctes(
     "GROUP BY city, amenity",
     **_CL,
 )
+
+
+def stays_by_city_month(listings_clean: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviewed stays (distinct review ids) per city and month of the review date.
+
+    Reviews whose date text is not a valid ISO date are left out.
+    """
+    stays = reviews.select("id", "listing_id", "date").dropDuplicates(["id"])
+    cities = listings_clean.select(F.col("id").alias("lid"), "city")
+    iso = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    month = F.date_format(F.when(iso, F.col("date").try_cast("date")), "yyyy-MM")
+    located = stays.join(cities, stays["listing_id"] == cities["lid"]).select("city", month.alias("month"))
+    return located.where(F.col("month").isNotNull()).groupBy("city", "month").agg(F.count("*").alias("n_stays"))
+
+
+STAYS_BY_CITY_MONTH_SQL = q.with_ctes(
+    """
+SELECT l.city, strftime(TRY_CAST(r.date AS DATE), '%Y-%m') AS month, count(*) AS n_stays
+FROM (SELECT DISTINCT ON (id) id, listing_id, date FROM reviews
+      WHERE regexp_full_match(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')) r
+JOIN clean_listings l ON l.id = r.listing_id
+WHERE TRY_CAST(r.date AS DATE) IS NOT NULL
+GROUP BY 1, 2
+""",
+    **_CL,
+)

@@ -634,3 +634,26 @@ def top_guests_by_city_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_GUESTS_BY_CITY_STREAM_SQL = market.TOP_GUESTS_BY_CITY_SQL
+
+
+# Further market reports ------------------------------------------------------
+
+def occupancy_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.occupancy_by_city_month(_clean(spark, data_dir), _t(spark, data_dir, "calendar_days"))
+
+
+OCCUPANCY_BY_CITY_MONTH_SQL = availability.OCCUPANCY_BY_CITY_MONTH_SQL
+
+
+def asking_price_by_city_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.asking_price_by_city_date(_clean(spark, data_dir), _t(spark, data_dir, "calendar_days"))
+
+
+ASKING_PRICE_BY_CITY_DATE_SQL = availability.ASKING_PRICE_BY_CITY_DATE_SQL
+
+
+def stays_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.stays_by_city_month(_clean(spark, data_dir), _t(spark, data_dir, "reviews"))
+
+
+STAYS_BY_CITY_MONTH_SQL = market.STAYS_BY_CITY_MONTH_SQL
