@@ -29,13 +29,6 @@ def listings_in_neighborhood(listings_clean: DataFrame, neighborhood_map_clean:
     )
 
 
-def neighborhood_pairs(listings: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
-    """Distinct ``(id, neighborhood)`` pairs of matched listings; unmatched rows drop out."""
-    pairs = neighborhood_map_clean.select("listing_id", "neighborhood").distinct()
-    ids = listings.select("id")
-    return pairs.join(ids, pairs["listing_id"] == ids["id"]).select("id", "neighborhood")
-
-
 def listings_with_neighborhood(listings_clean: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
     pairs = neighborhood_map_clean.select("listing_id", "neighborhood").distinct()
     cities = listings_clean.select("id", "city")
