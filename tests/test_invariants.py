@@ -56,3 +56,17 @@ def test_results_do_not_depend_on_partitioning(spark, folder, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_text_order_ranking_matches_brute_force(spark, folder):
+    from roomscope.sources.listing_lines import parse_listing_lines
+
+    docs = keywords.documents(parse_listing_lines(read_table(spark, folder, "listing_lines")))
+    for target in [r["id"] for r in docs.orderBy("id").limit(3).collect()]:
+        scores = keywords.listing_term_scores(docs, target)
+        every = [(r["term"], r["score"], r["text"]) for r in scores.select(
+            "term", "score", F.col("score").cast("string").alias("text")).collect()]
+        # Descending text, ties by ascending term: sort by term, then stably by text descending.
+        want = sorted(sorted(every, key=lambda r: r[0]), key=lambda r: r[2].encode(), reverse=True)[:100]
+        got = [(r["term"], r["score"]) for r in keywords.listing_keywords_text_order(docs, target, 100).collect()]
+        assert got == [(t, s) for t, s, _ in want]
