@@ -306,3 +306,27 @@ GROUP BY 1, 2
 """,
     **_CL,
 )
+
+
+def revenue_by_neighborhood(pairs: DataFrame, listings_clean: DataFrame) -> DataFrame:
+    """Estimated yearly guest spend per neighborhood from distinct ``(id, neighborhood)`` pairs.
+
+    As for cities: each listing's monthly review rate times its price, summed
+    over listings with both, then scaled to nights per year. A listing mapped
+    to two names counts in both.
+    """
+    values = listings_clean.select(F.col("id").alias("vid"), (F.col("reviews_per_month") * F.col("price")).alias("spend"))
+    joined = pairs.join(values, pairs["id"] == values["vid"])
+    return joined.groupBy("neighborhood").agg(_nights(F.sum("spend")).alias("revenue"))
+
+
+REVENUE_BY_NEIGHBORHOOD_SQL = q.with_ctes(
+    f"""
+SELECT p.neighborhood, sum(l.reviews_per_month * l.price) {_NIGHTS} AS revenue
+FROM (SELECT DISTINCT listing_id, neighborhood FROM clean_map) p
+JOIN clean_listings l ON l.id = p.listing_id
+GROUP BY p.neighborhood
+""",
+    clean_listings=q.CLEAN_LISTINGS,
+    clean_map=q.CLEAN_MAP,
+)

@@ -657,3 +657,12 @@ def stays_by_city_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STAYS_BY_CITY_MONTH_SQL = market.STAYS_BY_CITY_MONTH_SQL
+
+
+def revenue_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    pairs = neighborhoods.listings_with_neighborhood(clean, _map(spark, data_dir))
+    return market.revenue_by_neighborhood(pairs, clean)
+
+
+REVENUE_BY_NEIGHBORHOOD_SQL = market.REVENUE_BY_NEIGHBORHOOD_SQL
