@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
-from roomscope.functions.parsing import parse_decimal, parse_price, with_sentinel
+from roomscope.functions.parsing import parse_decimal, parse_int64, parse_price, with_sentinel
 from roomscope.functions.text import amenity_list, normalize_text, tokenize
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -52,6 +52,28 @@ def coerce_coordinates(listings: DataFrame, sentinel: float | None = None) -> Da
     )
 
 
+def coerce_numeric(df: DataFrame, types: dict[str, str], sentinel: float | None = None) -> DataFrame:
+    """Type text columns as ``"bigint"`` or ``"double"`` without failing on bad values.
+
+    Invalid text becomes NULL, or ``sentinel`` when one is given; other
+    columns pass through unchanged.
+    """
+    parsers = {"bigint": parse_int64, "double": parse_decimal}
+    unknown = set(types.values()) - set(parsers)
+    if unknown:
+        raise ValueError(f"unsupported types {sorted(unknown)}; use 'bigint' or 'double'")
+    cols = []
+    for name in df.columns:
+        if name in types:
+            typed = parsers[types[name]](F.col(name).cast("string"))
+            if sentinel is not None:
+                typed = F.coalesce(typed, F.lit(sentinel).cast(types[name]))
+            cols.append(typed.alias(name))
+        else:
+            cols.append(F.col(name))
+    return df.select(*cols)
+
+
 def clean_calendar(calendar: DataFrame) -> DataFrame:
     """Typed calendar rows: the day as a date, availability as a flag, price as a number."""
     # The pattern fixes the shape; the cast rejects impossible days such as 2017-02-30.

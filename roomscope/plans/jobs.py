@@ -148,11 +148,11 @@ def host_concentration_report(listings: DataFrame, output_path: str) -> DataFram
 
 def top_hosts_by_city_report(listings: DataFrame, output_path: str, keep: bool = False) -> DataFrame:
     result = _kept(market.top_hosts_wide(cleaning.clean_listings(listings)), keep)
-    write_tuple_text(result, output_path, ["city"])
+    write_tuple_text(result, output_path, ["city"], single_file=True)
     return result
 
 
 def top_guests_by_city_report(listings: DataFrame, reviews: DataFrame, output_path: str, keep: bool = False) -> DataFrame:
     result = _kept(market.top_guests_wide(cleaning.clean_listings(listings), reviews), keep)
-    write_tuple_text(result, output_path, ["city"])
+    write_tuple_text(result, output_path, ["city"], single_file=True)
     return result

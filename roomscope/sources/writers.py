@@ -64,11 +64,21 @@ def tuple_text(df: DataFrame) -> Column:
     return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
 
 
-def write_tuple_text(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
-    """Write one ``(a,b,...)`` text line per row."""
-    if order:
-        df = df.orderBy(*order)
-    df.select(tuple_text(df).alias("value")).write.mode("overwrite").text(path)
+def write_tuple_text(
+    df: DataFrame, path: str, order: Sequence[Column | str] = (), single_file: bool = False
+) -> None:
+    """Write one ``(a,b,...)`` text line per row.
+
+    ``single_file`` gathers the lines into one part file; use it only for
+    small results such as per-city reports.
+    """
+    lines = df.select(*df.columns, tuple_text(df).alias("value"))
+    if single_file:
+        lines = lines.repartition(1)
+        lines = lines.sortWithinPartitions(*order) if order else lines
+    elif order:
+        lines = lines.orderBy(*order)
+    lines.select("value").write.mode("overwrite").text(path)
 
 
 def write_report_csv(df: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:

@@ -114,3 +114,20 @@ def test_report_csv_round_trip_keeps_null_and_empty_apart(spark, scratch):
     write_report_csv(df, path, ["city"])
     back = read_report_csv(spark, path, df.schema).collect()
     assert sorted(back, key=str) == sorted(df.collect(), key=str)
+
+
+def test_tuple_text_single_file(spark, scratch):
+    df = spark.createDataFrame([("b", 2), ("a", 1), ("c", None)], "city string, n bigint")
+    path = os.path.join(scratch, "single")
+    write_tuple_text(df, path, ["city"], single_file=True)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert open(os.path.join(path, parts[0])).read().splitlines() == ["(a,1)", "(b,2)", "(c,)"]
+
+
+def test_coerce_numeric(spark):
+    from roomscope.operators.cleaning import coerce_numeric
+
+    df = spark.createDataFrame([("7", "1.5", "x"), ("7.0", "n/a", "y")], "a string, b string, c string")
+    assert [tuple(r) for r in coerce_numeric(df, {"a": "bigint", "b": "double"}).collect()] == [(7, 1.5, "x"), (None, None, "y")]
+    assert [tuple(r) for r in coerce_numeric(df, {"a": "bigint", "b": "double"}, -1).collect()][1] == (-1, -1.0, "y")
