@@ -28,10 +28,16 @@ def free_counts(calendar_stream: DataFrame) -> DataFrame:
 
 def _merger(result_path: str):
     def merge(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        previous = read_version(spark, result_path, batch_id - 1, RESULT_SCHEMA)
-        kept = previous.join(changed.select("date"), "date", "left_anti")
-        write_version(kept.unionByName(changed.select("date", "n_free")), result_path, batch_id)
+        # The batch is read twice below; caching it keeps the stateful
+        # operators from running again for the second read.
+        changed = changed.select("date", "n_free").persist()
+        try:
+            spark = changed.sparkSession
+            previous = read_version(spark, result_path, batch_id - 1, RESULT_SCHEMA)
+            kept = previous.join(changed.select("date"), "date", "left_anti")
+            write_version(kept.unionByName(changed), result_path, batch_id)
+        finally:
+            changed.unpersist()
 
     return merge
 
