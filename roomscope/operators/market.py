@@ -144,13 +144,13 @@ def top_guests_wide(listings_clean: DataFrame, reviews: DataFrame) -> DataFrame:
     return widen_top3(top_guests_by_city(listings_clean, reviews, 3), "city", "reviewer_id")
 
 
-def avg_price_by_neighborhood(pairs: DataFrame, listings_clean: DataFrame) -> DataFrame:
-    """Listing count and mean price per neighborhood from distinct ``(id, neighborhood)`` pairs."""
-    prices = listings_clean.select(F.col("id").alias("pid"), "price")
-    joined = pairs.join(prices, pairs["id"] == prices["pid"])
-    return joined.groupBy("neighborhood").agg(
-        F.count("*").alias("n_listings"), F.avg("price").alias("avg_price")
-    )
+def avg_price_by_neighborhood(pairs: DataFrame) -> DataFrame:
+    """Listing count and mean price per neighborhood.
+
+    ``pairs`` holds one row per distinct ``(id, neighborhood)`` with the
+    listing's ``price``; a listing with two names counts in both.
+    """
+    return pairs.groupBy("neighborhood").agg(F.count("*").alias("n_listings"), F.avg("price").alias("avg_price"))
 
 
 # What each query returns, restated in DuckDB SQL over the raw tables.
@@ -308,16 +308,16 @@ GROUP BY 1, 2
 )
 
 
-def revenue_by_neighborhood(pairs: DataFrame, listings_clean: DataFrame) -> DataFrame:
-    """Estimated yearly guest spend per neighborhood from distinct ``(id, neighborhood)`` pairs.
+def revenue_by_neighborhood(pairs: DataFrame) -> DataFrame:
+    """Estimated yearly guest spend per neighborhood.
 
-    As for cities: each listing's monthly review rate times its price, summed
-    over listings with both, then scaled to nights per year. A listing mapped
-    to two names counts in both.
+    ``pairs`` holds one row per distinct ``(id, neighborhood)`` with the
+    listing's ``reviews_per_month`` and ``price``. As for cities: each
+    listing's rate times its price, summed over listings with both, then
+    scaled to nights per year. A listing mapped to two names counts in both.
     """
-    values = listings_clean.select(F.col("id").alias("vid"), (F.col("reviews_per_month") * F.col("price")).alias("spend"))
-    joined = pairs.join(values, pairs["id"] == values["vid"])
-    return joined.groupBy("neighborhood").agg(_nights(F.sum("spend")).alias("revenue"))
+    spend = F.col("reviews_per_month") * F.col("price")
+    return pairs.groupBy("neighborhood").agg(_nights(F.sum(spend)).alias("revenue"))
 
 
 REVENUE_BY_NEIGHBORHOOD_SQL = q.with_ctes(

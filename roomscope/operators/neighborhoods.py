@@ -29,10 +29,16 @@ def listings_in_neighborhood(listings_clean: DataFrame, neighborhood_map_clean:
     )
 
 
-def listings_with_neighborhood(listings_clean: DataFrame, neighborhood_map_clean: DataFrame) -> DataFrame:
+def listings_with_neighborhood(
+    listings_clean: DataFrame, neighborhood_map_clean: DataFrame, columns: tuple[str, ...] = ("city",)
+) -> DataFrame:
+    """One row per distinct matched ``(id, neighborhood)`` pair with the listing's ``columns``.
+
+    Repeated map rows give one pair; unmatched rows on either side drop out.
+    """
     pairs = neighborhood_map_clean.select("listing_id", "neighborhood").distinct()
-    cities = listings_clean.select("id", "city")
-    return pairs.join(cities, pairs["listing_id"] == cities["id"]).select("id", "neighborhood", "city")
+    attrs = listings_clean.select("id", *columns)
+    return pairs.join(attrs, pairs["listing_id"] == attrs["id"]).select("id", "neighborhood", *columns)
 
 
 def neighborhood_count(neighborhood_map_clean: DataFrame) -> DataFrame:

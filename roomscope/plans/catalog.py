@@ -346,9 +346,8 @@ TOP_GUESTS_BY_CITY_SQL = market.TOP_GUESTS_BY_CITY_SQL
 
 
 def avg_price_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    pairs = neighborhoods.listings_with_neighborhood(clean, _map(spark, data_dir))
-    return market.avg_price_by_neighborhood(pairs, clean)
+    pairs = neighborhoods.listings_with_neighborhood(_clean(spark, data_dir), _map(spark, data_dir), ("price",))
+    return market.avg_price_by_neighborhood(pairs)
 
 
 AVG_PRICE_BY_NEIGHBORHOOD_SQL = market.AVG_PRICE_BY_NEIGHBORHOOD_SQL
@@ -660,9 +659,9 @@ STAYS_BY_CITY_MONTH_SQL = market.STAYS_BY_CITY_MONTH_SQL
 
 
 def revenue_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
-    pairs = neighborhoods.listings_with_neighborhood(clean, _map(spark, data_dir))
-    return market.revenue_by_neighborhood(pairs, clean)
+    columns = ("reviews_per_month", "price")
+    pairs = neighborhoods.listings_with_neighborhood(_clean(spark, data_dir), _map(spark, data_dir), columns)
+    return market.revenue_by_neighborhood(pairs)
 
 
 REVENUE_BY_NEIGHBORHOOD_SQL = market.REVENUE_BY_NEIGHBORHOOD_SQL
