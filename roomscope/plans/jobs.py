@@ -79,7 +79,7 @@ def alternative_listings_job(
     listing_id, date, pct, km, top_n = validate_alternative_args(listing_id, date, pct, km, top_n)
     listings = parse_listing_lines(listing_lines)
     result = recommend.alternative_listings(listings, calendar_days, listing_id, date, pct, km, top_n)
-    write_ranked_tsv(result, output_path, _ranked_alternatives())
+    write_ranked_tsv(result, output_path, _ranked_alternatives(), single_file=True)
     return result
 
 
@@ -88,7 +88,7 @@ def listing_keywords_job(listing_lines: DataFrame, listing_id, output_path: str,
     listing_id = _as_int(listing_id, "listing_id")
     docs = keywords.documents(parse_listing_lines(listing_lines))
     result = keywords.listing_keywords(docs, listing_id, _as_int(k, "k"))
-    write_ranked_tsv(result, output_path, _ranked_terms())
+    write_ranked_tsv(result, output_path, _ranked_terms(), single_file=True)
     return result
 
 
@@ -116,7 +116,7 @@ def neighborhood_keywords_job(
     docs = keywords.documents(parse_listing_lines(listing_lines))
     nmap = cleaning.clean_neighborhood_map(neighborhood_map)
     result = neighborhoods.neighborhood_keywords(docs, nmap, name, _as_int(k, "k"))
-    write_ranked_tsv(result, output_path, _ranked_terms())
+    write_ranked_tsv(result, output_path, _ranked_terms(), single_file=True)
     return result
 
 

@@ -18,13 +18,16 @@ def _text(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
-def write_ranked_tsv(df: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+def write_ranked_tsv(df: DataFrame, path: str, order: Sequence[Column | str], single_file: bool = False) -> None:
     """Write headerless, unquoted tab-separated lines in ``order``.
 
     A global sort range-partitions the rows, so part files concatenated in
-    name order hold the lines in rank order.
+    name order hold the lines in rank order. For bounded results such as a
+    top-k list, ``single_file`` writes one ordered file instead and skips the
+    sampling job a range partition needs.
     """
-    lines = df.orderBy(*order).select(F.concat_ws("\t", *[_text(c) for c in df.columns]).alias("value"))
+    ordered = df.repartition(1).sortWithinPartitions(*order) if single_file else df.orderBy(*order)
+    lines = ordered.select(F.concat_ws("\t", *[_text(c) for c in df.columns]).alias("value"))
     lines.write.mode("overwrite").text(path)
 
 

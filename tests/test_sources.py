@@ -131,3 +131,13 @@ def test_coerce_numeric(spark):
     df = spark.createDataFrame([("7", "1.5", "x"), ("7.0", "n/a", "y")], "a string, b string, c string")
     assert [tuple(r) for r in coerce_numeric(df, {"a": "bigint", "b": "double"}).collect()] == [(7, 1.5, "x"), (None, None, "y")]
     assert [tuple(r) for r in coerce_numeric(df, {"a": "bigint", "b": "double"}, -1).collect()][1] == (-1, -1.0, "y")
+
+
+def test_ranked_tsv_single_file(spark, scratch):
+    df = spark.createDataFrame([(i, f"t{i}") for i in range(50)], "n bigint, term string")
+    path = os.path.join(scratch, "one")
+    write_ranked_tsv(df, path, [F.desc("n")], single_file=True)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) == 1
+    assert [l.split("\t")[0] for l in open(os.path.join(path, parts[0])).read().splitlines()] == [
+        str(i) for i in range(49, -1, -1)]
