@@ -155,3 +155,7 @@ SAMPLE_LISTINGS_SQL = "SELECT * FROM listings"
 PARSE_LISTING_LINES_SQL = q.PARSED_LINES
 
 DROP_HEADER_LINES_SQL = f"SELECT line_no, line FROM listing_lines WHERE NOT {q.HEADER_TEST}"
+
+QUARANTINED_LISTING_LINES_SQL = (
+    f"SELECT line_no, line FROM listing_lines WHERE {q.int64(q.field(43))} IS NULL AND NOT {q.HEADER_TEST}"
+)

@@ -107,6 +107,14 @@ def parse_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 PARSE_LISTING_LINES_SQL = cleaning.PARSE_LISTING_LINES_SQL
 
 
+def quarantined_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines set aside by the parser: no integer id and not a header."""
+    return lines_src.quarantined_listing_lines(_t(spark, data_dir, "listing_lines"))
+
+
+QUARANTINED_LISTING_LINES_SQL = cleaning.QUARANTINED_LISTING_LINES_SQL
+
+
 def lookup_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
     return lines_src.lookup_listing(parsed, smallest_id(parsed))
