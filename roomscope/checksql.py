@@ -45,6 +45,15 @@ def amenities(x: str) -> str:
     return split_keep_inner(s, ",", f"regexp_replace({s}, ',+$', '')")
 
 
+def exact_sum(x: str) -> str:
+    """Exact sum as a double, as the Spark side computes it."""
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,9))) AS DOUBLE)"
+
+
+def exact_mean(x: str) -> str:
+    return f"({exact_sum(x)} / count({x}))"
+
+
 def field(i: int) -> str:
     """Field ``i`` (from 0) of a tab-separated ``line``; NULL past the end."""
     return f"string_split(line, chr(9))[{i + 1}]"

@@ -1,0 +1,27 @@
+"""Order-independent sums and means of double columns.
+
+A sum of doubles depends on the order in which partitions combine, so the
+same data can give results that differ in the last bits from run to run or
+with a different partition count. These aggregates add the values as
+decimals with nine fractional digits, which is exact for prices, rates and
+their products as exported, and convert the exact total to a double once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Decimal type used for exact accumulation: 29 integer and 9 fractional digits.
+SUM_TYPE = "decimal(38,9)"
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of the non-NULL values, computed exactly; NULL when there are none."""
+    return F.sum(c.cast(SUM_TYPE)).cast("double")
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of the non-NULL values from an exact sum; NULL when there are none."""
+    n = F.count(c)
+    return F.when(n > 0, exact_sum(c) / n)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
+from roomscope.functions.numeric import exact_mean
 from roomscope.functions.parsing import parse_price
 
 
@@ -160,7 +161,7 @@ def asking_price_by_city_date(listings_clean: DataFrame, calendar: DataFrame) ->
     )
     cities = listings_clean.select("id", "city")
     joined = per_listing.join(cities, per_listing["listing_id"] == cities["id"])
-    return joined.groupBy("city", "date").agg(F.count("*").alias("n_listings"), F.avg("price").alias("avg_price"))
+    return joined.groupBy("city", "date").agg(F.count("*").alias("n_listings"), exact_mean(F.col("price")).alias("avg_price"))
 
 
 _SQL_MONTH = "strftime(TRY_CAST(CASE WHEN regexp_full_match({d}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {d} END AS DATE), '%Y-%m')"
@@ -181,7 +182,7 @@ GROUP BY l.city, month
 
 ASKING_PRICE_BY_CITY_DATE_SQL = q.with_ctes(
     f"""
-SELECT l.city, c.date, count(*) AS n_listings, avg(c.price) AS avg_price
+SELECT l.city, c.date, count(*) AS n_listings, {q.exact_mean("c.price")} AS avg_price
 FROM (SELECT listing_id, date, min({q.price('price')}) AS price FROM calendar_days
       WHERE available = 't' AND {q.price('price')} IS NOT NULL GROUP BY listing_id, date) c
 JOIN clean_listings l ON l.id = c.listing_id

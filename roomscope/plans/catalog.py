@@ -85,6 +85,20 @@ _LARGEST_NAME = (
 )
 
 
+# Distances are reported to 1e-9 km: finer digits only reflect which math
+# library computed the sines, and rounding keeps results reproducible.
+DISTANCE_DIGITS = 9
+
+
+def _reported_distance(df: DataFrame) -> DataFrame:
+    return df.withColumn("distance_km", F.round("distance_km", DISTANCE_DIGITS))
+
+
+def _reported_distance_sql(sql: str, columns: list[str]) -> str:
+    cols = ", ".join(f"round(distance_km, {DISTANCE_DIGITS}) AS distance_km" if c == "distance_km" else c for c in columns)
+    return f"SELECT {cols} FROM ({sql})"
+
+
 def _fill(sql: str, **params: object) -> str:
     for key, value in params.items():
         sql = sql.replace("{" + key + "}", str(value))
@@ -572,10 +586,12 @@ NEIGHBORHOOD_KEYWORDS_JOB_SQL = _fill(neighborhoods.NEIGHBORHOOD_KEYWORDS_JOB_SQ
 
 def distance_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir)
-    return recommend.distance_to_target(clean, smallest_id(clean))
+    return _reported_distance(recommend.distance_to_target(clean, smallest_id(clean)))
 
 
-DISTANCE_TO_TARGET_SQL = _fill(recommend.DISTANCE_TO_TARGET_SQL, listing_id=_MIN_CLEAN_ID)
+DISTANCE_TO_TARGET_SQL = _reported_distance_sql(
+    _fill(recommend.DISTANCE_TO_TARGET_SQL, listing_id=_MIN_CLEAN_ID), ["id", "distance_km"]
+)
 
 
 def amenity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -589,11 +605,12 @@ AMENITY_OVERLAP_SQL = _fill(recommend.AMENITY_OVERLAP_SQL, listing_id=_MIN_CLEAN
 def alternative_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = _parsed(spark, data_dir)
     calendar = _t(spark, data_dir, "calendar_days")
-    return recommend.alternative_candidates(parsed, calendar, smallest_id(parsed), DATE, PCT, KM)
+    return _reported_distance(recommend.alternative_candidates(parsed, calendar, smallest_id(parsed), DATE, PCT, KM))
 
 
 _ALT = dict(listing_id=_MIN_PARSED_ID, date=DATE, pct=PCT, km=KM, top_n=TOP_N)
-ALTERNATIVE_CANDIDATES_SQL = _fill(recommend.ALTERNATIVE_CANDIDATES_SQL, **_ALT)
+_ALT_COLUMNS = ["id", "name", "common_amenities", "distance_km", "price"]
+ALTERNATIVE_CANDIDATES_SQL = _reported_distance_sql(_fill(recommend.ALTERNATIVE_CANDIDATES_SQL, **_ALT), _ALT_COLUMNS)
 
 
 def alternative_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -601,19 +618,21 @@ def alternative_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = smallest_id(lines_src.parse_listing_lines(lines))
     out = _job_output(spark, "alternative_listings_job")
     result = jobs.alternative_listings_job(lines, _t(spark, data_dir, "calendar_days"), target, DATE, PCT, KM, TOP_N, out)
-    return read_ranked_tsv(spark, out, result.schema)
+    return _reported_distance(read_ranked_tsv(spark, out, result.schema))
 
 
-ALTERNATIVE_LISTINGS_JOB_SQL = _fill(recommend.ALTERNATIVE_LISTINGS_JOB_SQL, **_ALT)
+ALTERNATIVE_LISTINGS_JOB_SQL = _reported_distance_sql(_fill(recommend.ALTERNATIVE_LISTINGS_JOB_SQL, **_ALT), _ALT_COLUMNS)
 
 
 def alternatives_for_all_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = _t(spark, data_dir, "calendar_days")
-    return recommend.alternatives_for_all_listings(_clean(spark, data_dir), calendar, DATE, ALL_PCT, ALL_KM, ALL_TOP_N)
+    every = recommend.alternatives_for_all_listings(_clean(spark, data_dir), calendar, DATE, ALL_PCT, ALL_KM, ALL_TOP_N)
+    return _reported_distance(every)
 
 
-ALTERNATIVES_FOR_ALL_LISTINGS_SQL = _fill(
-    recommend.ALTERNATIVES_FOR_ALL_LISTINGS_SQL, date=DATE, pct=ALL_PCT, km=ALL_KM, top_n=ALL_TOP_N
+ALTERNATIVES_FOR_ALL_LISTINGS_SQL = _reported_distance_sql(
+    _fill(recommend.ALTERNATIVES_FOR_ALL_LISTINGS_SQL, date=DATE, pct=ALL_PCT, km=ALL_KM, top_n=ALL_TOP_N),
+    ["target_id", "rank", "id", "common_amenities", "distance_km", "price"],
 )
 
 

@@ -1,6 +1,5 @@
 """Every catalog query against its DuckDB statement over the raw tables."""
 
-import math
 import os
 
 import duckdb
@@ -14,8 +13,8 @@ SCALES = ["sf0.01", "odd"]
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return float(f"{v:.12g}") if math.isfinite(v) else v
+    # Values compare exactly: sums are exact and distances are reported rounded,
+    # so both engines give the same doubles bit for bit.
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "isoformat"):

@@ -118,3 +118,19 @@ def test_haversine_symmetric(spark):
     fwd = df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).first()[0]
     back = df.select(haversine_km(F.col("c"), F.col("d"), F.col("a"), F.col("b"))).first()[0]
     assert fwd == back
+
+
+def test_exact_sum_is_partition_independent(spark):
+    from roomscope.functions.numeric import exact_mean, exact_sum
+
+    values = [0.1, 0.2, 0.7, 1e6 + 0.01, 3.14, 2.72] * 500
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    results = {
+        tuple(df.repartition(n).agg(exact_sum(F.col("v")), exact_mean(F.col("v"))).first()) for n in (1, 3, 7, 13)
+    }
+    assert len(results) == 1
+    total, mean = results.pop()
+    assert total == float(sum(__import__("decimal").Decimal(str(v)) for v in values))
+    assert mean == total / len(values)
+    empty = spark.createDataFrame([(None,)], "v double").agg(exact_sum(F.col("v")), exact_mean(F.col("v"))).first()
+    assert tuple(empty) == (None, None)
