@@ -25,9 +25,12 @@ def tables(spark, data_root):
 
 def test_top_k_limits_before_the_shuffle(tables):
     text = plan(market.top_hosts_by_city(cleaning.clean_listings(tables["listings"]), 3))
-    partial = text.index("WindowGroupLimit")
-    assert "Partial" in text and "Final" in text
-    assert text.count("WindowGroupLimit") == 2 and partial >= 0
+    lines = text.splitlines()
+    final = next(i for i, l in enumerate(lines) if "WindowGroupLimit" in l and "Final" in l)
+    shuffle = next(i for i, l in enumerate(lines) if "Exchange hashpartitioning(city" in l)
+    partial = next(i for i, l in enumerate(lines) if "WindowGroupLimit" in l and "Partial" in l)
+    # The tree prints parents first: the partial limit runs below (before) the city shuffle.
+    assert final < shuffle < partial
 
 
 def test_calendar_sets_combine_map_side_with_one_shuffle(tables):
