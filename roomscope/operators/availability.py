@@ -118,9 +118,14 @@ SELECT date, count(DISTINCT listing_id) AS n_free FROM calendar_days WHERE avail
 """
 
 
-def _month(date_text: F.Column) -> F.Column:
-    """``YYYY-MM`` of an ISO date text; NULL when the text is not a valid date."""
-    return F.date_format(F.when(date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), date_text.try_cast("date")), "yyyy-MM")
+def month_of(date_text: F.Column) -> F.Column:
+    """``YYYY-MM`` of an ISO date text; NULL when the text is not a valid date.
+
+    For a valid ``yyyy-MM-dd`` text the month is its first seven characters,
+    which avoids formatting a date per row.
+    """
+    valid = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & date_text.try_cast("date").isNotNull()
+    return F.when(valid, F.substring(date_text, 1, 7))
 
 
 def occupancy_by_city_month(listings_clean: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -141,7 +146,7 @@ def occupancy_by_city_month(listings_clean: DataFrame, calendar: DataFrame) -> D
         F.transform("booked_dates", lambda d: F.struct(d.alias("date"), F.lit(1).alias("booked"))),
     )
     days = joined.select("city", F.explode(tagged).alias("d")).select(
-        "city", _month(F.col("d.date")).alias("month"), F.col("d.booked").alias("booked")
+        "city", month_of(F.col("d.date")).alias("month"), F.col("d.booked").alias("booked")
     )
     out = days.where(F.col("month").isNotNull()).groupBy("city", "month").agg(
         F.count("*").alias("days"), F.sum("booked").cast("bigint").alias("booked_days")

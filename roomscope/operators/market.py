@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roomscope import checksql as q
 from roomscope.functions.numeric import exact_mean, exact_sum
 from roomscope.functions.text import amenity_list
+from roomscope.operators.availability import month_of
 
 # The booked-nights estimate turns monthly review rates into nights per year:
 # rate / 7 * 10 is reviews at a 70% review rate, * 3 nights per stay, * 12 months.
@@ -292,8 +293,7 @@ def stays_by_city_month(listings_clean: DataFrame, reviews: DataFrame) -> DataFr
     """
     stays = reviews.select("id", "listing_id", "date").dropDuplicates(["id"])
     cities = listings_clean.select(F.col("id").alias("lid"), "city")
-    iso = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    month = F.date_format(F.when(iso, F.col("date").try_cast("date")), "yyyy-MM")
+    month = month_of(F.col("date"))
     located = stays.join(cities, stays["listing_id"] == cities["lid"]).select("city", month.alias("month"))
     return located.where(F.col("month").isNotNull()).groupBy("city", "month").agg(F.count("*").alias("n_stays"))
 
