@@ -40,7 +40,23 @@ def smallest(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-def test_free_listings_stream_resumes(spark, smallest, scratch):
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.fixture(params=["default", "rocksdb"])
+def state_store(spark, request):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    if request.param == "rocksdb":
+        spark.conf.set(key, ROCKSDB)
+    yield request.param
+    if before is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, before)
+
+
+def test_free_listings_stream_resumes(spark, smallest, scratch, state_store):
     calendar = read_table(spark, smallest, "calendar_days")
     staging = os.path.join(scratch, "staging")
     late = calendar.where(F.col("available") == "t").limit(500)  # repeats arriving late
