@@ -60,3 +60,19 @@ def test_cli(spark, smallest, scratch):
     report = os.path.join(scratch, "report")
     assert cli.main(["report", "city_price_report", smallest, report]) == 0
     assert spark.read.option("header", True).csv(report).count() >= 1
+
+
+def test_cli_keyword_and_vocabulary_jobs(spark, smallest, scratch):
+    from roomscope.sources.listing_lines import parse_listing_lines
+
+    target = parse_listing_lines(read_table(spark, smallest, "listing_lines")).agg(F.min("id")).first()[0]
+    kw = os.path.join(scratch, "kw")
+    assert cli.main(["listing-keywords", smallest, kw, str(target), "--k", "5"]) == 0
+    lines = [r["value"] for r in spark.read.text(kw).collect()]
+    assert 0 < len(lines) <= 5 and all(len(l.split("\t")) == 2 for l in lines)
+    vocab = os.path.join(scratch, "vocab")
+    assert cli.main(["vocabulary", smallest, vocab]) == 0
+    assert all(r["value"].startswith("(") and r["value"].endswith("])") for r in spark.read.text(vocab).collect())
+    nk = os.path.join(scratch, "nk")
+    assert cli.main(["neighborhood-keywords", smallest, nk, "No Such Place"]) == 1
+    assert not os.path.exists(nk)
