@@ -87,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
         except ValueError as e:
             print(f"roomscope: {e}", file=sys.stderr)
             return 2
-    # Batch jobs need no web UI; pass --conf spark.ui.enabled=true to spark-submit to get one.
+    # Batch jobs run without a web UI.
     spark = SparkSession.builder.appName(f"roomscope-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     apply_recommended_conf(spark)
     try:
