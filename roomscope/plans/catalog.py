@@ -644,7 +644,7 @@ def free_listings_by_date_stream(spark: SparkSession, data_dir: str) -> DataFram
     stream = stream_table(spark, data_dir, "calendar_days")
     query = availability_stream.start_free_listings_by_date(stream, f"{base}/result", f"{base}/checkpoint")
     query.awaitTermination()
-    return read_latest_result(spark, f"{base}/result")
+    return read_latest_result(spark, f"{base}/result", availability_stream.RESULT_SCHEMA)
 
 
 FREE_LISTINGS_BY_DATE_STREAM_SQL = availability.FREE_LISTINGS_BY_DATE_SQL
@@ -656,7 +656,7 @@ def top_guests_by_city_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = stream_table(spark, data_dir, "reviews")
     query = guest_stream.start_top_guests_by_city(stream, _clean(spark, data_dir), f"{base}/result", f"{base}/checkpoint")
     query.awaitTermination()
-    return read_latest_result(spark, f"{base}/result")
+    return read_latest_result(spark, f"{base}/result", guest_stream.RESULT_SCHEMA)
 
 
 TOP_GUESTS_BY_CITY_STREAM_SQL = market.TOP_GUESTS_BY_CITY_SQL

@@ -9,6 +9,7 @@ query's checkpoint. Readers take the highest complete version.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,8 +30,17 @@ def write_version(df: DataFrame, result_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(result_path, batch_id))
 
 
-def read_latest_result(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest version of a result table written by a streaming query."""
-    table = spark.read.parquet(result_path)
+def read_latest_result(spark: SparkSession, result_path: str, schema: StructType | None = None) -> DataFrame:
+    """The newest version of a result table written by a streaming query.
+
+    Before the first micro-batch there is no result folder yet; with
+    ``schema`` given, that reads as an empty table instead of an error.
+    """
+    try:
+        table = spark.read.parquet(result_path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     latest = table.agg(F.max("batch_id")).first()[0]
     return table.where(F.col("batch_id") == latest).drop("batch_id")

@@ -98,3 +98,12 @@ def test_top_guests_stream_counts_each_review_once(spark, smallest, scratch):
     got = sorted(tuple(r) for r in read_latest_result(spark, result).collect())
     want = sorted(tuple(r) for r in market.top_guests_by_city(listings, reviews, 3).collect())
     assert got == want
+
+
+def test_result_before_the_first_batch_is_empty(spark, scratch):
+    from roomscope.streaming.availability_stream import RESULT_SCHEMA
+
+    missing = os.path.join(scratch, "never-written")
+    assert read_latest_result(spark, missing, RESULT_SCHEMA).count() == 0
+    with pytest.raises(Exception):
+        read_latest_result(spark, missing)
