@@ -67,8 +67,16 @@ def _distinct_terms(docs: DataFrame) -> DataFrame:
     return docs.select("id", F.explode(F.array_distinct("tokens")).alias("term"))
 
 
-def document_frequency(docs: DataFrame) -> DataFrame:
-    return _distinct_terms(docs).groupBy("term").agg(F.count("*").alias("df"))
+def document_frequency(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """``(term, df)``: listings whose tokens contain each term.
+
+    ``terms`` (a one-column ``term`` table) restricts the count to those
+    terms with a semi-join before the aggregate.
+    """
+    used = _distinct_terms(docs)
+    if terms is not None:
+        used = used.join(terms.select("term").distinct(), "term", "left_semi")
+    return used.groupBy("term").agg(F.count("*").alias("df"))
 
 
 def _with_corpus_size(df: DataFrame, docs: DataFrame) -> DataFrame:
@@ -76,8 +84,9 @@ def _with_corpus_size(df: DataFrame, docs: DataFrame) -> DataFrame:
     return df.crossJoin(F.broadcast(docs.agg(F.count("*").alias("n_docs"))))
 
 
-def inverse_document_frequency(docs: DataFrame) -> DataFrame:
-    idf = _with_corpus_size(document_frequency(docs), docs)
+def inverse_document_frequency(docs: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+    """``(term, idf)`` with idf = N / df, no logarithm; ``terms`` as for document_frequency."""
+    idf = _with_corpus_size(document_frequency(docs, terms), docs)
     return idf.select("term", (F.col("n_docs") / F.col("df")).alias("idf"))
 
 
@@ -121,8 +130,15 @@ def listing_term_scores(docs: DataFrame, listing_id: int) -> DataFrame:
     return scored.select("term", _score("n", "n_words", "n_docs", "df").alias("score"))
 
 
-def listing_keywords(docs: DataFrame, listing_id: int, k: int = 100) -> DataFrame:
-    """The ``k`` best terms of one listing by score, ties by term."""
+def listing_keywords(docs: DataFrame, listing_id: int, k: int = 100, order: str = "numeric") -> DataFrame:
+    """The ``k`` best terms of one listing by score, ties by term.
+
+    ``order="text"`` ranks by the decimal text of the score instead.
+    """
+    if order == "text":
+        return listing_keywords_text_order(docs, listing_id, k)
+    if order != "numeric":
+        raise ValueError(f"order must be 'numeric' or 'text', got {order!r}")
     return listing_term_scores(docs, listing_id).orderBy(F.desc("score"), F.asc("term")).limit(k)
 
 

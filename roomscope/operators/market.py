@@ -47,9 +47,18 @@ def avg_price_by_city_room_type(listings_clean: DataFrame) -> DataFrame:
     return listings_clean.groupBy("city", "room_type").agg(exact_mean(F.col("price")).alias("avg_price"))
 
 
-def avg_reviews_by_city(listings_clean: DataFrame) -> DataFrame:
-    """Mean monthly review rate per city over listings that have one."""
-    return listings_clean.groupBy("city").agg(exact_mean(F.col("reviews_per_month")).alias("avg_reviews_per_month"))
+def avg_reviews_by_city(listings_clean: DataFrame, nulls: str = "skip") -> DataFrame:
+    """Mean monthly review rate per city.
+
+    ``nulls="skip"`` averages over listings that have a rate; ``"zero"``
+    counts listings without one as zero.
+    """
+    rate = F.col("reviews_per_month")
+    if nulls == "zero":
+        rate = F.coalesce(rate, F.lit(0.0))
+    elif nulls != "skip":
+        raise ValueError(f"nulls must be 'skip' or 'zero', got {nulls!r}")
+    return listings_clean.groupBy("city").agg(exact_mean(rate).alias("avg_reviews_per_month"))
 
 
 def nights_booked_total(listings_clean: DataFrame) -> DataFrame:

@@ -161,3 +161,21 @@ def test_exclude_self(spark, clean):
 def test_drop_empty_tokens(clean):
     tokens = {r["id"]: r["tokens"] for r in cleaning.tokenize_descriptions(clean, drop_empty=True).collect()}
     assert tokens[3] == ["room", "you"] and tokens[4] == []
+
+
+def test_review_mean_with_missing_as_zero(clean):
+    got = as_dict(market.avg_reviews_by_city(clean, nulls="zero"), "city", "avg_reviews_per_month")
+    assert got == pytest.approx({"Alpha": 2.1 / 5, "Beta": 1.4})
+
+
+def test_keyword_order_option(docs):
+    # Scores 3.5, 0.875 and 0.583... rank the same as text and as numbers.
+    assert [r["term"] for r in keywords.listing_keywords(docs, 1, order="text").collect()] == ["cozy", "bed", "room"]
+    with pytest.raises(ValueError):
+        keywords.listing_keywords(docs, 1, order="sideways")
+
+
+def test_document_frequency_for_some_terms(spark, docs):
+    some = spark.createDataFrame([("bed",), ("room",), ("absent",)], "term string")
+    assert rows(keywords.document_frequency(docs, some)) == [("bed", 2), ("room", 3)]
+    assert rows(keywords.inverse_document_frequency(docs, some)) == [("bed", 3.5), ("room", 7 / 3)]
