@@ -1,0 +1,32 @@
+"""Connected components of a graph held as a table of edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node on an edge ``(a, b)``, named by its smallest node.
+
+    Each round merges every node into its smallest neighbour and repeats on
+    the merged graph, which has at most half as many nodes that still have an
+    edge. Tables are written out between rounds, so a lost executor costs one
+    round at most and joins on a node with very many edges can be split.
+    """
+    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    members = None
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        merged = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("into")).checkpoint()
+        if members is None:
+            members = merged.withColumnRenamed("into", "component")
+        else:
+            step = merged.select(F.col("node").alias("component"), "into")
+            members = members.join(step, "component", "left").select("node", F.coalesce("into", "component").alias("component")).checkpoint()
+        left = merged.select(F.col("node").alias("a"), F.col("into").alias("x"))
+        right = merged.select(F.col("node").alias("b"), F.col("into").alias("y"))
+        edges = edges.join(left, "a").join(right, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+        edges = edges.where("a <> b").distinct().checkpoint()
+        if edges.isEmpty():
+            return members
