@@ -67,6 +67,8 @@ def find_copies(documents: DataFrame, digest: Callable[[Column], Column] = sha25
     """``(doc_id, digest, keep_id, group_size, kept)``, one row per input row."""
     spark = documents.sparkSession
     apply_recommended_conf(spark)
+    # Each state partition would otherwise reserve disk space ahead of its few small logs.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     run = fresh_output_dir(spark, "exact-dedup")
     id_type = documents.schema["doc_id"].dataType.simpleString()
     arrivals = documents.select("doc_id", digest(normalised_text()).alias("digest"), F.input_file_name().alias("locator"))
