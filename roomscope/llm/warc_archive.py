@@ -189,7 +189,8 @@ def read_archives(manifest: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
             if rows:
                 yield packed(rows)
 
-    files = manifest.select("path").distinct()
+    # One file per task: left alone, Spark would put the few rows of a manifest into one.
+    files = manifest.select("path").repartition(max(1, manifest.count()))
     return files.mapInArrow(read, schema)
 
 
