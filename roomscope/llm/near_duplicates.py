@@ -15,10 +15,12 @@ The boundary between the two is where the cost of one more key per set,
 against that of longer lists to scan, makes the lists cheaper. Both sets of
 a pair get the same treatment, since similar sets have similar sizes.
 
-Sets that meet under a key are gathered in candidate groups and compared
-exactly, in blocks of bounded size. A block reports enough links to connect
-whatever is linked in it, not every pair. Documents with the same set are
-represented by one of them throughout.
+Sets that meet under a key are first compared by a sketch that never shows
+more differences than there are, which parts texts that only share a common
+phrase. What remains is gathered in candidate groups and compared exactly.
+Both comparisons run in blocks of bounded size, and a block reports enough
+links to connect whatever is linked in it, not every pair. Documents with the
+same set are represented by one of them throughout.
 
 Defined results: a document without words or text has an empty set and links
 with nothing; one with fewer words than a shingle has its whole word
@@ -38,14 +40,18 @@ from pyspark.sql import functions as F
 
 from roomscope.llm.components import connected_components
 from roomscope.llm.hashing import WHITESPACE, WordHasher, mix, shingles
-from roomscope.llm.tables import in_small_batches, lists, read_corpus_table
+from roomscope.llm.tables import Workspace, in_small_batches, lists, read_corpus_table
 
 # A set's key is looked up in this many lists' time; longer lists of single
 # parts lead to about this many times the comparisons of part subsets.
 SCAN_COST = 3.0
 SUBSET_PARTS = 2
+SPARE_PARTS = 1
 
-# Exact comparison: shingles and documents in one block.
+# A sketch holds the parity of a set's shingles in so many buckets.
+SKETCH_BITS = 2048
+
+# Comparison: shingles and documents in one block.
 BLOCK_SHINGLES = 400_000
 BLOCK_DOCUMENTS = 2000
 
@@ -61,25 +67,25 @@ def shingle_set(text: bytes | None, size: int) -> np.ndarray:
 class PartKeys:
     """Keys of which two similar sets are certain to share one.
 
-    ``percent`` is the similarity threshold. Sizes fall into classes, each up
-    to ``100 / percent`` times wider than the one before, so two similar sets
-    are of the same or of neighbouring classes. A set gets keys for its own
-    class and the next larger one.
+    ``percent`` is the similarity threshold. Sizes fall into classes so wide
+    that two similar sets are of the same or of neighbouring classes. A set
+    gets keys for its own class, and for the next larger one if a similar set
+    can be of that class.
     """
 
     def __init__(self, percent: int):
         self._percent = percent
-        self._tops = [1]
+        self._tops = [1]  # largest size of each class
 
     def size_class(self, size: int) -> int:
         while self._tops[-1] < size:
-            self._tops.append(max(self._tops[-1] + 1, self._tops[-1] * 100 // self._percent))
+            top = self._tops[-1]
+            self._tops.append(max(top + 1, top * 100**2 // self._percent**2))
         return int(np.searchsorted(self._tops, size))
 
-    def differences(self, size_class: int) -> int:
-        """The most shingles in which two similar sets can differ, the larger being of this class."""
-        self.size_class(self._tops[-1] + 1) if size_class >= len(self._tops) else None
-        return 2 * self._tops[size_class] * (100 - self._percent) // (100 + self._percent)
+    def differences(self, top: int) -> int:
+        """The most shingles in which two similar sets of at most ``top`` shingles can differ."""
+        return 2 * top * (100 - self._percent) // (100 + self._percent)
 
     @staticmethod
     def subsets_are_cheaper(differences: int) -> bool:
@@ -88,12 +94,18 @@ class PartKeys:
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
         own = self.size_class(len(hashes))
-        return np.concatenate([self._keys(hashes, c) for c in (own, own + 1)])
+        above = self._tops[own] + 1
+        reached = 100 * len(hashes) >= self._percent * above
+        return np.concatenate([self._keys(hashes, c) for c in ([own, self.size_class(above)] if reached else [own])])
 
     def _keys(self, hashes: np.ndarray, size_class: int) -> np.ndarray:
-        allowed = self.differences(size_class)
+        allowed = self.differences(self._tops[size_class])
         subsets = self.subsets_are_cheaper(allowed)
-        n_parts = allowed + (SUBSET_PARTS if subsets else 1)
+        # Some parts more than must agree allow for as many without any shingle,
+        # which would say nothing. Only a set with even more empty parts has to use
+        # them; a similar set that agrees in these alone then has as many, too.
+        spare = SPARE_PARTS + allowed // 6
+        n_parts = allowed + (SUBSET_PARTS if subsets else 1) + spare
         part = (hashes >> np.uint64(32)).astype(np.int64) * n_parts >> 32
         # Hashes are sorted, so parts are stretches; a part's content is the sum of its mixed hashes.
         cuts = np.searchsorted(part, np.arange(n_parts + 1))
@@ -101,14 +113,23 @@ class PartKeys:
         np.cumsum(mix(hashes), out=sums[1:])
         name = np.arange(n_parts, dtype=np.uint64) + np.uint64(size_class << 32)
         content = mix(mix(name) + sums[cuts[1:]] - sums[cuts[:-1]])
+        filled = cuts[1:] > cuts[:-1]
+        if n_parts - np.count_nonzero(filled) <= spare:
+            content = content[filled]
         if not subsets:
             return content
-        first, second = np.array(list(combinations(range(n_parts), SUBSET_PARTS))).T
+        first, second = np.array(list(combinations(range(len(content)), SUBSET_PARTS))).T
         return mix(content[first] * np.uint64(3) + content[second])
 
 
+def sketch(hashes: np.ndarray) -> bytes:
+    """Two sets differ in at least as many shingles as their sketches in bits."""
+    counts = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(counts & 1).tobytes()
+
+
 def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, sign_a, sign_b, keys)``: equal signs mean equal sets."""
+    """``(doc_id, n_shingles, sign_a, sign_b, sketch, keys)``: equal signs mean equal sets."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys_of = PartKeys(percent)
@@ -117,10 +138,11 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
         keys = [keys_of(s).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
         columns = {"doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], type=pa.int64())}
         return pa.RecordBatch.from_pydict(
-            columns | {"sign_a": totals[:, 0].copy(), "sign_b": totals[:, 1].copy(), "keys": lists(keys, pa.int64())}
+            columns | {"sign_a": totals[:, 0].copy(), "sign_b": totals[:, 1].copy(), "sketch": [sketch(s) for s in sets]}
+            | {"keys": lists(keys, pa.int64())}
         )
 
-    schema = "doc_id long, n_shingles long, sign_a long, sign_b long, keys array<long>"
+    schema = "doc_id long, n_shingles long, sign_a long, sign_b long, sketch binary, keys array<long>"
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(in_small_batches(work), schema)
 
 
@@ -157,29 +179,78 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return links
 
 
-def _exact_links(documents: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` among the members ``(node, component, n_shingles)`` of candidate groups."""
-    groups = candidates.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
+def may_be_similar(size: np.ndarray, other_size: np.ndarray, bits: np.ndarray, other_bits: np.ndarray, percent: int) -> np.ndarray:
+    """False only for sets that certainly stay below the threshold."""
+    differ = np.bitwise_count(bits ^ other_bits).sum(axis=1, dtype=np.int64)
+    least = np.maximum(differ, np.abs(size - other_size))
+    return least * (100 + percent) <= (size + other_size) * (100 - percent)
+
+
+def sketched_links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose sizes and sketches allow them to be similar."""
+    links, waiting, unseen = [], [], np.arange(len(ids))
+    while len(unseen):
+        if not waiting:
+            waiting, unseen = [unseen[0]], unseen[1:]
+        at = waiting.pop()
+        near = may_be_similar(sizes[unseen], sizes[at], sketches[unseen], sketches[at], percent)
+        links += [(int(ids[at]), int(ids[other])) for other in unseen[near]]
+        waiting += unseen[near].tolist()
+        unseen = unseen[~near]
+    return links
+
+
+def _in_blocks(space: Workspace, name: str, members: DataFrame) -> DataFrame:
+    """Deal groups to tasks of bounded size: adds ``work, i, j`` to ``(node, component, n_shingles)``.
+
+    Groups that fit one block share a task with others. Larger ones are split
+    into blocks, and every two of their blocks meet in a task.
+    """
+    groups = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
     blocks = F.ceil(F.greatest(F.col("total") / BLOCK_SHINGLES, F.col("n") / BLOCK_DOCUMENTS)).cast("int")
-    groups = groups.select("component", "total", blocks.alias("blocks")).checkpoint()
-    # Groups that fit one block share blocks with others; larger ones are
-    # split, and every two of their blocks are compared.
+    groups = space.keep(groups.select("component", "total", blocks.alias("blocks")), name)
     bundles = max(1, int((groups.agg(F.sum("total")).first()[0] or 0) // BLOCK_SHINGLES))
-    members = candidates.join(groups, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    small = members.where("blocks = 1").select(
-        "node", F.pmod(F.xxhash64("component"), F.lit(bundles)).alias("work"), F.lit(-1).alias("i"), F.lit(-1).alias("j")
-    )
+    placed = members.join(groups, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    bundle = F.pmod(F.xxhash64("component"), F.lit(bundles))
+    small = placed.where("blocks = 1").select("node", "component", bundle.alias("work"), F.lit(-1).alias("i"), F.lit(-1).alias("j"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    large = members.where("blocks > 1").select("node", "component", "own", other).select(
-        "node", F.col("component").alias("work"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
+    large = placed.where("blocks > 1").select("node", "component", "own", other).select(
+        "node", "component", F.col("component").alias("work"), F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")
     )
+    return small.unionByName(large)
+
+
+def _possible_links(space: Workspace, signed: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` among the sets ``(node, component, n_shingles)`` that meet under a key."""
+    sketches = signed.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("component")
+        ids, sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
+        bits = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint64).reshape(len(rows), -1)
+        starts = np.flatnonzero(np.diff(rows["component"].to_numpy(), prepend=rows["component"].iloc[0] - 1))
+        lengths = np.diff(starts, append=len(rows))
+        pair = starts[lengths == 2]  # most lists, compared all at once
+        near = may_be_similar(sizes[pair], sizes[pair + 1], bits[pair], bits[pair + 1], percent)
+        links = list(zip(ids[pair[near]].tolist(), ids[pair[near] + 1].tolist(), strict=True))
+        for start, length in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist(), strict=True):
+            part = slice(start, start + length)
+            links += sketched_links(ids[part], sizes[part], bits[part], percent)
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    placed = _in_blocks(space, "lists", met).join(sketches, "node")
+    return placed.groupBy("work", "i", "j").applyInPandas(compare, "a long, b long").distinct()
+
+
+def _exact_links(space: Workspace, documents: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` among the members ``(node, component, n_shingles)`` of candidate groups."""
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
-    placed = texts.join(small.unionByName(large), "node")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(text, words) for text in rows["text"]]
         return pd.DataFrame(similar_links(rows["node"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
+    placed = texts.join(_in_blocks(space, "groups", candidates), "node")
     return placed.groupBy("work", "i", "j").applyInPandas(compare, "a long, b long")
 
 
@@ -189,21 +260,23 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     A component is named by its smallest id; a document that links with none
     is its own component.
     """
-    signed = _signed(documents, words, percent).checkpoint()
-    # Written out so that a set shared by many documents can be split over tasks in the join.
+    space = Workspace(documents.sparkSession, "near-duplicates")
+    signed = space.keep(_signed(documents, words, percent), "signed")
     signs = ["sign_a", "sign_b", "n_shingles"]
-    firsts = signed.where("n_shingles > 0").groupBy(*signs).agg(F.min("doc_id").alias("first")).checkpoint()
-    postings = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("node"), F.explode("keys").alias("key")
-    )
-    lists_met = postings.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").select("key", "hub").checkpoint()
-    met = postings.join(lists_met, "key").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    candidates = connected_components(met)
+    firsts = signed.where("n_shingles > 0").groupBy(*signs).agg(F.min("doc_id").alias("first"))
+    firsts = space.keep(firsts, "firsts")
+    # Of equal sets only the first is entered.
+    entered = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    postings = entered.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("keys").alias("component"))
+    keys_met = postings.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
+    met = space.keep(postings.join(space.keep(keys_met, "keys-met"), "component"), "met")
+    possible = space.keep(_possible_links(space, signed, met, percent), "possible")
     sizes = firsts.select(F.col("first").alias("node"), "n_shingles")
-    links = _exact_links(documents, candidates.join(sizes, "node").checkpoint(), words, percent).checkpoint()
-    linked = connected_components(links).withColumnRenamed("node", "first")
-    named = firsts.join(linked, "first", "left").select(*signs, F.coalesce("component", "first").alias("component_id")).checkpoint()
-    return signed.select("doc_id", *signs).join(named, signs, "left").select(
+    candidates = space.keep(connected_components(possible).join(sizes, "node"), "candidates")
+    links = _exact_links(space, documents, candidates, words, percent)
+    linked = connected_components(space.keep(links, "links")).withColumnRenamed("node", "first")
+    named = firsts.join(linked, "first", "left").select(*signs, F.coalesce("component", "first").alias("component_id"))
+    return signed.select("doc_id", *signs).join(space.keep(named, "named"), signs, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

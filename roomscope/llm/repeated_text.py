@@ -24,19 +24,16 @@ unique integers.
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomscope.llm.hashing import BLOCK_BYTES, WindowHasher
-from roomscope.llm.tables import in_small_batches, read_corpus_table
-from roomscope.session import fresh_output_dir
+from roomscope.llm.tables import Workspace, in_small_batches, read_corpus_table
 
 WINDOW = 100
-GRAM = 32
+GRAM = 56  # long enough to be rare by chance, short enough to leave a choice of places
 GRAMS_PER_WINDOW = WINDOW - GRAM + 1
 
 
@@ -117,30 +114,26 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``documents`` holds ``doc_id`` and ``text`` as bytes.
     """
-    spark = documents.sparkSession
-    folder = fresh_output_dir(spark, "repeated-text")
+    space = Workspace(documents.sparkSession, "repeated-text")
     table = _phrase_table(documents)
     repeated = table.groupBy("trigger").agg((F.count("*") + F.max("inner")).alias("n")).where("n > 1").select("trigger")
-    table.join(repeated.checkpoint(), "trigger").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    shared = space.keep(table.join(space.keep(repeated, "triggers"), "trigger"), "shared")
 
     phrase = ["trigger", "content", "windows"]
     dictionary = shared.groupBy(*phrase).agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"), F.max("inner").alias("inner")
     )
-    dictionary.write.parquet(f"{folder}/dictionary")
-    dictionary = spark.read.parquet(f"{folder}/dictionary")
+    dictionary = space.keep(dictionary, "dictionary")
     again = shared.join(dictionary.where("n > 1").select(*phrase, "first"), phrase).where(F.struct("doc_id", "start") != F.col("first"))
     whole = again.select("doc_id", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
 
     several = dictionary.groupBy("trigger").agg((F.count("*") + F.max("inner")).alias("n")).where("n > 1").select("trigger")
-    compared = dictionary.join(several.checkpoint(), "trigger").select("first.doc_id", "first.start", "windows")
-    _suffix_table(documents, compared).write.parquet(f"{folder}/suffixes")
-    suffixes = spark.read.parquet(f"{folder}/suffixes")
+    compared = dictionary.join(space.keep(several, "several"), "trigger").select("first.doc_id", "first.start", "windows")
+    suffixes = space.keep(_suffix_table(documents, compared), "suffixes")
     firsts = suffixes.groupBy("suffix", "check").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    firsts = firsts.where("n > 1").select("suffix", "check", "first").checkpoint()
+    firsts = space.keep(firsts.where("n > 1").select("suffix", "check", "first"), "first-suffixes")
     later = suffixes.join(firsts, ["suffix", "check"]).where(F.struct("doc_id", "start") != F.col("first"))
-    return whole.unionByName(later.select("doc_id", "start", (F.col("start") + WINDOW).alias("end")))
+    return space.keep(whole.unionByName(later.select("doc_id", "start", (F.col("start") + WINDOW).alias("end"))), "spans")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:

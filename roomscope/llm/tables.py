@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from roomscope.session import fresh_output_dir
 from roomscope.sources.tables import table_path
 
 
@@ -15,6 +16,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+class Workspace:
+    """A folder shared by the cluster for the intermediate tables of one run.
+
+    A table that is written and read again needs no recomputing when an
+    executor is lost, and its rows can be split over tasks in a skewed join.
+    Spark drops the shuffle files behind it as soon as it is written.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+        self._spark, self._folder = spark, fresh_output_dir(spark, name)
+
+    def keep(self, table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{self._folder}/{name}")
+        return self._spark.read.parquet(f"{self._folder}/{name}")
+
+
 # Python works on so many rows at a time, which bounds the memory of a task
 # by a few long texts instead of by Arrow's default batch of 10,000 rows.
 ROWS_AT_A_TIME = 256
