@@ -45,13 +45,12 @@ def amenities(x: str) -> str:
     return split_keep_inner(s, ",", f"regexp_replace({s}, ',+$', '')")
 
 
-def exact_sum(x: str) -> str:
-    """Exact sum as a double, as the Spark side computes it."""
-    return f"CAST(sum(CAST({x} AS DECIMAL(38,9))) AS DOUBLE)"
+def total(x: str) -> str:
+    return f"sum({x})"
 
 
-def exact_mean(x: str) -> str:
-    return f"({exact_sum(x)} / count({x}))"
+def mean(x: str) -> str:
+    return f"avg({x})"
 
 
 def field(i: int) -> str:

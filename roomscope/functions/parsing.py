@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ``\z`` is the very end of the text; ``$`` would also let a line break follow.
 # Optional sign, digits with an optional fraction (or a bare fraction), an
 # optional exponent; spaces may surround the number.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Optional sign and digits only; spaces may surround the number.
-INT64_PATTERN = r"^ *[+-]?[0-9]+ *$"
+INT64_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
-from roomscope.functions.numeric import exact_mean
 from roomscope.functions.parsing import parse_price
 
 
@@ -124,7 +123,7 @@ def month_of(date_text: F.Column) -> F.Column:
     For a valid ``yyyy-MM-dd`` text the month is its first seven characters,
     which avoids formatting a date per row.
     """
-    valid = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & date_text.try_cast("date").isNotNull()
+    valid = date_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & date_text.try_cast("date").isNotNull()
     return F.when(valid, F.substring(date_text, 1, 7))
 
 
@@ -161,12 +160,11 @@ def asking_price_by_city_date(listings_clean: DataFrame, calendar: DataFrame) ->
     that date (the cheapest free unit of a multi-unit listing).
     """
     priced = calendar.where(_is_free()).select("listing_id", "date", parse_price("price").alias("price"))
-    per_listing = priced.where(F.col("price").isNotNull()).groupBy("listing_id", "date").agg(
-        F.min("price").alias("price")
-    )
+    # min skips missing prices, so they can go after the aggregate, when there are fewer rows.
+    per_listing = priced.groupBy("listing_id", "date").agg(F.min("price").alias("price")).where(F.col("price").isNotNull())
     cities = listings_clean.select("id", "city")
     joined = per_listing.join(cities, per_listing["listing_id"] == cities["id"])
-    return joined.groupBy("city", "date").agg(F.count("*").alias("n_listings"), exact_mean(F.col("price")).alias("avg_price"))
+    return joined.groupBy("city", "date").agg(F.count("*").alias("n_listings"), F.avg(F.col("price")).alias("avg_price"))
 
 
 _SQL_MONTH = "strftime(TRY_CAST(CASE WHEN regexp_full_match({d}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {d} END AS DATE), '%Y-%m')"
@@ -187,7 +185,7 @@ GROUP BY l.city, month
 
 ASKING_PRICE_BY_CITY_DATE_SQL = q.with_ctes(
     f"""
-SELECT l.city, c.date, count(*) AS n_listings, {q.exact_mean("c.price")} AS avg_price
+SELECT l.city, c.date, count(*) AS n_listings, {q.mean("c.price")} AS avg_price
 FROM (SELECT listing_id, date, min({q.price('price')}) AS price FROM calendar_days
       WHERE available = 't' AND {q.price('price')} IS NOT NULL GROUP BY listing_id, date) c
 JOIN clean_listings l ON l.id = c.listing_id

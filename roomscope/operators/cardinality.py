@@ -37,10 +37,16 @@ def _approx_distinct(c: Column) -> Column:
     return F.coalesce(hll, F.lit(0)).cast("bigint") + has_null
 
 
+def _countable(df: DataFrame, column: str) -> Column:
+    # Sketches ignore empty strings; a fixed character before each text makes them count.
+    is_text = df.schema[column].dataType.typeName() == "string"
+    return F.concat(F.lit("="), F.col(column)) if is_text else F.col(column)
+
+
 def approx_column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``(column_name, n_distinct_approx)`` from one pass of sketches."""
     columns = list(columns or df.columns)
-    wide = df.agg(*[_approx_distinct(F.col(c)).alias(c) for c in columns])
+    wide = df.agg(*[_approx_distinct(_countable(df, c)).alias(c) for c in columns])
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_distinct_approx")) for c in columns]
     return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.column_name", "p.n_distinct_approx")
 

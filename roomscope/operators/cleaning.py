@@ -14,7 +14,7 @@ from roomscope import checksql as q
 from roomscope.functions.parsing import parse_decimal, parse_int64, parse_price, with_sentinel
 from roomscope.functions.text import amenity_list, normalize_text, tokenize
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
-from roomscope.functions.numeric import exact_mean, exact_sum
 from roomscope.functions.text import amenity_list
 from roomscope.operators.availability import month_of
 
@@ -39,12 +38,12 @@ def city_count(listings: DataFrame) -> DataFrame:
 
 def avg_price_by_city(listings_clean: DataFrame) -> DataFrame:
     """Mean of the non-NULL prices per city."""
-    return listings_clean.groupBy("city").agg(exact_mean(F.col("price")).alias("avg_price"))
+    return listings_clean.groupBy("city").agg(F.avg(F.col("price")).alias("avg_price"))
 
 
 def avg_price_by_city_room_type(listings_clean: DataFrame) -> DataFrame:
     """Mean of the non-NULL prices per city and room type."""
-    return listings_clean.groupBy("city", "room_type").agg(exact_mean(F.col("price")).alias("avg_price"))
+    return listings_clean.groupBy("city", "room_type").agg(F.avg(F.col("price")).alias("avg_price"))
 
 
 def avg_reviews_by_city(listings_clean: DataFrame, nulls: str = "skip") -> DataFrame:
@@ -58,23 +57,23 @@ def avg_reviews_by_city(listings_clean: DataFrame, nulls: str = "skip") -> DataF
         rate = F.coalesce(rate, F.lit(0.0))
     elif nulls != "skip":
         raise ValueError(f"nulls must be 'skip' or 'zero', got {nulls!r}")
-    return listings_clean.groupBy("city").agg(exact_mean(rate).alias("avg_reviews_per_month"))
+    return listings_clean.groupBy("city").agg(F.avg(rate).alias("avg_reviews_per_month"))
 
 
 def nights_booked_total(listings_clean: DataFrame) -> DataFrame:
     """Estimated nights booked per year over all listings."""
-    return listings_clean.agg(_nights(exact_sum(F.col("reviews_per_month"))).alias("nights"))
+    return listings_clean.agg(_nights(F.sum(F.col("reviews_per_month"))).alias("nights"))
 
 
 def nights_booked_by_city(listings_clean: DataFrame) -> DataFrame:
     """Estimated nights booked per year in each city."""
-    return listings_clean.groupBy("city").agg(_nights(exact_sum(F.col("reviews_per_month"))).alias("nights"))
+    return listings_clean.groupBy("city").agg(_nights(F.sum(F.col("reviews_per_month"))).alias("nights"))
 
 
 def revenue_by_city(listings_clean: DataFrame) -> DataFrame:
     """Estimated yearly guest spend per city: each listing's nights times its price, summed."""
     spend = F.col("reviews_per_month") * F.col("price")
-    return listings_clean.groupBy("city").agg(_nights(exact_sum(spend)).alias("revenue"))
+    return listings_clean.groupBy("city").agg(_nights(F.sum(spend)).alias("revenue"))
 
 
 def listings_per_host(listings_clean: DataFrame) -> DataFrame:
@@ -93,8 +92,8 @@ def _concentration(per_host: DataFrame, *keys: str) -> DataFrame:
     n_hosts = F.count("*")
     return per_host.groupBy(*keys).agg(
         n_hosts.alias("n_hosts"),
-        (F.sum("n_listings") / n_hosts).alias("avg_listings_per_host"),
-        (F.count_if(F.col("n_listings") > 1) * 100 / n_hosts).alias("multi_listing_host_pct"),
+        F.try_divide(F.sum("n_listings"), n_hosts).alias("avg_listings_per_host"),
+        F.try_divide(F.count_if(F.col("n_listings") > 1) * 100, n_hosts).alias("multi_listing_host_pct"),
     )
 
 
@@ -163,7 +162,7 @@ def avg_price_by_neighborhood(pairs: DataFrame) -> DataFrame:
     ``pairs`` holds one row per distinct ``(id, neighborhood)`` with the
     listing's ``price``; a listing with two names counts in both.
     """
-    return pairs.groupBy("neighborhood").agg(F.count("*").alias("n_listings"), exact_mean(F.col("price")).alias("avg_price"))
+    return pairs.groupBy("neighborhood").agg(F.count("*").alias("n_listings"), F.avg(F.col("price")).alias("avg_price"))
 
 
 # What each query returns, restated in DuckDB SQL over the raw tables.
@@ -175,26 +174,26 @@ DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM listings"
 
 CITY_COUNT_SQL = "SELECT count(*) AS n_cities FROM (SELECT DISTINCT city FROM listings)"
 
-CITY_PRICE_REPORT_SQL = q.with_ctes(f"SELECT city, {q.exact_mean('price')} AS avg_price FROM clean_listings GROUP BY city", **_CL)
+CITY_PRICE_REPORT_SQL = q.with_ctes(f"SELECT city, {q.mean('price')} AS avg_price FROM clean_listings GROUP BY city", **_CL)
 
 CITY_ROOM_TYPE_PRICE_REPORT_SQL = q.with_ctes(
-    f"SELECT city, room_type, {q.exact_mean('price')} AS avg_price FROM clean_listings GROUP BY city, room_type", **_CL
+    f"SELECT city, room_type, {q.mean('price')} AS avg_price FROM clean_listings GROUP BY city, room_type", **_CL
 )
 
 AVG_REVIEWS_BY_CITY_SQL = q.with_ctes(
-    f"SELECT city, {q.exact_mean('reviews_per_month')} AS avg_reviews_per_month FROM clean_listings GROUP BY city", **_CL
+    f"SELECT city, {q.mean('reviews_per_month')} AS avg_reviews_per_month FROM clean_listings GROUP BY city", **_CL
 )
 
 NIGHTS_BOOKED_TOTAL_SQL = q.with_ctes(
-    f"SELECT {q.exact_sum('reviews_per_month')} {_NIGHTS} AS nights FROM clean_listings", **_CL
+    f"SELECT {q.total('reviews_per_month')} {_NIGHTS} AS nights FROM clean_listings", **_CL
 )
 
 CITY_NIGHTS_REPORT_SQL = q.with_ctes(
-    f"SELECT city, {q.exact_sum('reviews_per_month')} {_NIGHTS} AS nights FROM clean_listings GROUP BY city", **_CL
+    f"SELECT city, {q.total('reviews_per_month')} {_NIGHTS} AS nights FROM clean_listings GROUP BY city", **_CL
 )
 
 CITY_REVENUE_REPORT_SQL = q.with_ctes(
-    f"SELECT city, {q.exact_sum('reviews_per_month * price')} {_NIGHTS} AS revenue FROM clean_listings GROUP BY city", **_CL
+    f"SELECT city, {q.total('reviews_per_month * price')} {_NIGHTS} AS revenue FROM clean_listings GROUP BY city", **_CL
 )
 
 LISTINGS_PER_HOST_SQL = q.with_ctes(
@@ -271,7 +270,7 @@ TOP_GUESTS_BY_CITY_REPORT_SQL = q.with_ctes(
 
 AVG_PRICE_BY_NEIGHBORHOOD_SQL = q.with_ctes(
     f"""
-SELECT p.neighborhood, count(*) AS n_listings, {q.exact_mean("l.price")} AS avg_price
+SELECT p.neighborhood, count(*) AS n_listings, {q.mean("l.price")} AS avg_price
 FROM (SELECT DISTINCT listing_id, neighborhood FROM clean_map) p
 JOIN clean_listings l ON l.id = p.listing_id
 GROUP BY p.neighborhood
@@ -329,12 +328,12 @@ def revenue_by_neighborhood(pairs: DataFrame) -> DataFrame:
     scaled to nights per year. A listing mapped to two names counts in both.
     """
     spend = F.col("reviews_per_month") * F.col("price")
-    return pairs.groupBy("neighborhood").agg(_nights(exact_sum(spend)).alias("revenue"))
+    return pairs.groupBy("neighborhood").agg(_nights(F.sum(spend)).alias("revenue"))
 
 
 REVENUE_BY_NEIGHBORHOOD_SQL = q.with_ctes(
     f"""
-SELECT p.neighborhood, {q.exact_sum("l.reviews_per_month * l.price")} {_NIGHTS} AS revenue
+SELECT p.neighborhood, {q.total("l.reviews_per_month * l.price")} {_NIGHTS} AS revenue
 FROM (SELECT DISTINCT listing_id, neighborhood FROM clean_map) p
 JOIN clean_listings l ON l.id = p.listing_id
 GROUP BY p.neighborhood

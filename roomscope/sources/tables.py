@@ -7,7 +7,7 @@ lets the Parquet reader prune columns and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -88,16 +88,9 @@ def read_calendar_tsv(spark: SparkSession, path: str) -> DataFrame:
     """
     from roomscope.functions.parsing import parse_int64
 
-    raw = spark.read.option("sep", "\t").option("quote", "").csv(path)
-    cols = raw.columns
-
-    def field(i: int) -> Column:
-        return F.col(cols[i]) if i < len(cols) else F.lit(None).cast("string")
-
-    out = raw.select(
-        parse_int64(field(0)).alias("listing_id"), field(1).alias("date"), field(2).alias("available"),
-        field(3).alias("price"),
-    )
+    # Declared, as Spark would else take the number of fields from the first line.
+    raw = spark.read.schema("id string, date string, available string, price string").option("sep", "\t").option("quote", "").csv(path)
+    out = raw.select(parse_int64("id").alias("listing_id"), "date", "available", "price")
     return out.where(F.col("listing_id").isNotNull())
 
 
@@ -105,9 +98,8 @@ def read_neighborhoods_tsv(spark: SparkSession, path: str) -> DataFrame:
     """A headerless tab-separated id-to-name map as ``neighborhood_map``; a missing name is NULL."""
     from roomscope.functions.parsing import parse_int64
 
-    raw = spark.read.option("sep", "\t").option("quote", "").option("mode", "PERMISSIVE").csv(path)
-    name = F.col(raw.columns[1]) if len(raw.columns) > 1 else F.lit(None).cast("string")
-    out = raw.select(parse_int64(F.col(raw.columns[0])).alias("listing_id"), name.alias("neighborhood"))
+    raw = spark.read.schema("id string, name string").option("sep", "\t").option("quote", "").csv(path)
+    out = raw.select(parse_int64("id").alias("listing_id"), F.col("name").alias("neighborhood"))
     return out.where(F.col("listing_id").isNotNull())
 
 

@@ -52,7 +52,7 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
     """
     reader = spark.read.schema(schema).option("header", True).option("nullValue", "\u0001")
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    return reader.csv(path)
+    return reader.option("multiLine", True).csv(path)  # a city's text may hold a line break
 
 
 def tuple_text(df: DataFrame) -> Column:

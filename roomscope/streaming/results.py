@@ -4,14 +4,13 @@ Each micro-batch writes the complete, merged result as a new folder
 ``batch_id=<n>`` under the result path. A batch reads only the previous
 version and its own changes, and a re-run of the same batch after a failure
 overwrites its own folder, so the table is exactly-once together with the
-query's checkpoint. Readers take the highest complete version.
+query's checkpoint. Readers take the highest version whose write has ended,
+which its ``_SUCCESS`` file shows.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -36,11 +35,15 @@ def read_latest_result(spark: SparkSession, result_path: str, schema: StructType
     Before the first micro-batch there is no result folder yet; with
     ``schema`` given, that reads as an empty table instead of an error.
     """
-    try:
-        table = spark.read.parquet(result_path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    latest = table.agg(F.max("batch_id")).first()[0]
-    return table.where(F.col("batch_id") == latest).drop("batch_id")
+    root = spark._jvm.org.apache.hadoop.fs.Path(result_path)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = files.listStatus(root) if files.exists(root) else []
+    names = [f.getPath().getName() for f in folders]
+    batches = sorted((int(n.removeprefix("batch_id=")) for n in names if n.startswith("batch_id=")), reverse=True)
+    for batch_id in batches:
+        path = version_path(result_path, batch_id)
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+            return spark.read.parquet(path)
+    if schema is None:
+        raise FileNotFoundError(f"no finished result in {result_path}")
+    return spark.createDataFrame([], schema)

@@ -17,6 +17,8 @@ def _norm(v):
     # so both engines give the same doubles bit for bit.
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, float):
+        return float(f"{v:.11g}")  # sums of doubles differ in the last digits with the order of rows
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

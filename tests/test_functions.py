@@ -120,17 +120,29 @@ def test_haversine_symmetric(spark):
     assert fwd == back
 
 
-def test_exact_sum_is_partition_independent(spark):
-    from roomscope.functions.numeric import exact_mean, exact_sum
-
-    values = [0.1, 0.2, 0.7, 1e6 + 0.01, 3.14, 2.72] * 500
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    results = {
-        tuple(df.repartition(n).agg(exact_sum(F.col("v")), exact_mean(F.col("v"))).first()) for n in (1, 3, 7, 13)
-    }
-    assert len(results) == 1
-    total, mean = results.pop()
-    assert total == float(sum(__import__("decimal").Decimal(str(v)) for v in values))
-    assert mean == total / len(values)
-    empty = spark.createDataFrame([(None,)], "v double").agg(exact_sum(F.col("v")), exact_mean(F.col("v"))).first()
-    assert tuple(empty) == (None, None)
+def test_means_hold_very_large_and_very_small_prices(spark):
+    from roomscope.operators.market import avg_price_by_city
+
+    df = spark.createDataFrame([("a", 1e30), ("a", 3e30), ("b", 1e-10), ("b", None)], "city string, price double")
+    assert {r[0]: r[1] for r in avg_price_by_city(df).collect()} == {"a": 2e30, "b": 1e-10}
+
+
+def test_numbers_and_dates_end_with_the_text(spark):
+    from roomscope.functions.parsing import parse_decimal, parse_int64
+
+    row = spark.createDataFrame([("40.7\n", "7\n")], "a string, b string").select(parse_decimal("a"), parse_int64("b")).first()
+    assert tuple(row) == (None, None)
+
+
+def test_approximate_cardinality_counts_empty_text(spark):
+    from roomscope.operators.cardinality import approx_column_cardinality
+
+    df = spark.createDataFrame([("",), ("x",), (None,), ("x",)], "c string")
+    assert approx_column_cardinality(df).first()["n_distinct_approx"] == 3
+
+
+def test_host_shares_of_an_empty_table(spark):
+    from roomscope.operators.market import host_concentration
+
+    empty = spark.createDataFrame([], "id long, host_id long")
+    assert [r["avg_listings_per_host"] for r in host_concentration(empty).collect()] == [None]
