@@ -18,8 +18,8 @@ the closing id; each row is packed once, also when rows or ids repeat.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,8 @@ PIECES_PER_GROUP = 50_000
 # the time that a search may take, not what is packed.
 STEPS_PER_SEQUENCE = 200
 
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # ASCII, without the apostrophe
 
 
@@ -68,7 +70,10 @@ class WordTable(dict):
         return ids
 
     def ids(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").split()))
+        text = text or ""
+        # These control characters part words for Python, but are text for tokenizers.
+        words = _WHITE_SPACE.split(text) if _SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.__getitem__, filter(None, words)))
 
 
 _tables: dict[int, WordTable] = {}  # by checksum of the tokenizer; Python workers outlive a task

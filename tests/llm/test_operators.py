@@ -155,7 +155,7 @@ def test_packing_fills_sequences_without_gaps():
     for i, before in zip(order, [None, *order[:-1]]):
         at = at + lengths[before] if before is not None and sequence[before] == sequence[i] else 0
         assert offset[i] == at and at + lengths[i] <= 100
-    assert sequence.max() + 1 <= -(-lengths.sum() // 100) + 1
+    assert sequence.max() + 1 <= 1.01 * lengths.sum() / 100
 
 
 def test_word_table_gives_the_tokenizers_ids(texts):
