@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from roomscope import checksql as q
 from roomscope.functions.text import normalize_text, tokenize
+from roomscope.session import dealt_anew, written_out
 
 
 def documents(listings: DataFrame) -> DataFrame:
@@ -158,11 +159,11 @@ def top_by_score_text(scores: DataFrame, k: int) -> DataFrame:
 
 def keywords_for_all_listings(docs: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best terms of every listing: ``(id, rank, term, score)``."""
-    counts = _term_counts_with_length(docs)
-    # Each (id, term) row is one listing using the term: df comes from the
-    # same aggregate, whose shuffle output is reused.
+    # Each (id, term) row is one listing using the term, so df comes from the
+    # same counts; written out, they are tokenized once.
+    counts = written_out(_term_counts_with_length(docs), "term-counts")
     df = counts.groupBy("term").agg(F.count("*").alias("df"))
-    scored = _with_corpus_size(counts.join(df, "term"), docs)
+    scored = _with_corpus_size(counts.join(dealt_anew(df), "term"), docs)
     scored = scored.select("id", "term", _score("n", "n_words", "n_docs", "df").alias("score"))
     w = Window.partitionBy("id").orderBy(F.desc("score"), F.asc("term"))
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("bigint"))

@@ -4,8 +4,8 @@ Cities, room types and hosts are grouping keys compared as exact text; a
 NULL key forms its own group, as ``groupBy`` does. All aggregates are
 algebraic, so Spark combines them map-side and a dominant city or a large
 management company never funnels its rows into one task. Sums and means of
-money and rates are exact (see ``functions.numeric``), so a report does not
-change with partitioning.
+money and rates are sums of doubles, so their last digits may change with
+partitioning.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roomscope import checksql as q
 from roomscope.functions.text import amenity_list
 from roomscope.operators.availability import month_of
+from roomscope.session import dealt_anew
 
 # The booked-nights estimate turns monthly review rates into nights per year:
 # rate / 7 * 10 is reviews at a 70% review rate, * 3 nights per stay, * 12 months.
@@ -129,7 +130,7 @@ def top_hosts_by_city(listings_clean: DataFrame, k: int = 3) -> DataFrame:
 def stays_by_city(listings_clean: DataFrame, reviews: DataFrame) -> DataFrame:
     """``(city, reviewer_id)`` per distinct review; reviews of unknown listings drop out."""
     stays = reviews.select("id", "listing_id", "reviewer_id").dropDuplicates(["id"])
-    cities = listings_clean.select(F.col("id").alias("lid"), "city")
+    cities = dealt_anew(listings_clean.select(F.col("id").alias("lid"), "city"))
     return stays.join(cities, stays["listing_id"] == cities["lid"]).select("city", "reviewer_id")
 
 
@@ -300,7 +301,7 @@ def stays_by_city_month(listings_clean: DataFrame, reviews: DataFrame) -> DataFr
     Reviews whose date text is not a valid ISO date are left out.
     """
     stays = reviews.select("id", "listing_id", "date").dropDuplicates(["id"])
-    cities = listings_clean.select(F.col("id").alias("lid"), "city")
+    cities = dealt_anew(listings_clean.select(F.col("id").alias("lid"), "city"))
     month = month_of(F.col("date"))
     located = stays.join(cities, stays["listing_id"] == cities["lid"]).select("city", month.alias("month"))
     return located.where(F.col("month").isNotNull()).groupBy("city", "month").agg(F.count("*").alias("n_stays"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomscope import checksql as q
 from roomscope.operators.keywords import require_rows
+from roomscope.session import dealt_anew, written_out
 
 
 def neighborhood_members(neighborhood_map_clean: DataFrame, name: str) -> DataFrame:
@@ -112,12 +113,12 @@ def neighborhood_term_scores(docs: DataFrame, neighborhood_map_clean: DataFrame,
     """``(term, score)`` with score = tf × (B / nb) for one neighborhood's terms.
 
     The neighborhood's own counts and the number of names using each term
-    both come from one ``(neighborhood, term)`` count table, so the export is
-    tokenised once and the shuffle is shared.
+    both come from one ``(neighborhood, term)`` count table, which is written
+    out, so the export is tokenised once.
     """
-    member_documents(docs, neighborhood_map_clean, name)
-    counts = _name_term_counts(docs, neighborhood_map_clean)
+    counts = written_out(_name_term_counts(docs, neighborhood_map_clean), "neighborhood-terms")
     own = counts.where(F.col("neighborhood") == name).select("term", "n")
+    require_rows(own, f"neighborhood {name!r} (or it has no listings)")
     total = own.agg(F.sum("n").alias("n_words"))
     nb = counts.groupBy("term").agg(F.count("*").alias("nb"))
     b = neighborhood_count(neighborhood_map_clean)
@@ -133,11 +134,11 @@ def neighborhood_keywords(docs: DataFrame, neighborhood_map_clean: DataFrame, na
 
 def keywords_for_all_neighborhoods(docs: DataFrame, neighborhood_map_clean: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` best terms of every matched neighborhood: ``(neighborhood, rank, term, score)``."""
-    counts = _name_term_counts(docs, neighborhood_map_clean)
+    counts = written_out(_name_term_counts(docs, neighborhood_map_clean), "neighborhood-terms")
     totals = counts.groupBy("neighborhood").agg(F.sum("n").alias("n_words"))
     nb = counts.groupBy("term").agg(F.count("*").alias("nb"))
     b = neighborhood_count(neighborhood_map_clean)
-    scored = counts.join(totals, "neighborhood").join(nb, "term").crossJoin(F.broadcast(b))
+    scored = counts.join(dealt_anew(totals), "neighborhood").join(dealt_anew(nb), "term").crossJoin(F.broadcast(b))
     score = (F.col("n") / F.col("n_words")) * (F.col("n_neighborhoods") / F.col("nb"))
     w = Window.partitionBy("neighborhood").orderBy(F.desc("score"), F.asc("term"))
     ranked = scored.select("neighborhood", "term", score.alias("score")).withColumn(

@@ -26,7 +26,7 @@ from roomscope.operators import (
     recommend,
 )
 from roomscope.plans import jobs
-from roomscope.session import fresh_output_dir
+from roomscope.session import dealt_anew, fresh_output_dir
 from roomscope.sources import listing_lines as lines_src
 from roomscope.sources.tables import read_table, stream_table
 from roomscope.sources.writers import read_ranked_tsv, read_report_csv
@@ -399,7 +399,7 @@ def approx_distinct_hosts_by_city(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_distinct_guests_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir).select(F.col("id").alias("lid"), "city")
+    clean = dealt_anew(_clean(spark, data_dir).select(F.col("id").alias("lid"), "city"))
     reviews = _t(spark, data_dir, "reviews")
     located = reviews.join(clean, reviews["listing_id"] == clean["lid"])
     return cardinality.approx_distinct_by_group(located, "city", "reviewer_id", "n_guests_approx")

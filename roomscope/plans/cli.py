@@ -9,8 +9,11 @@ Run it with ``python -m roomscope.plans.cli`` or pass the file to
     python -m roomscope.plans.cli vocabulary DATA OUT
     python -m roomscope.plans.cli report city_price_report DATA OUT
 
-``DATA`` is a folder of ``<table>.parquet`` datasets and ``OUT`` the output
-folder, replaced when it exists. Arguments are validated before any work.
+``DATA`` is a folder of ``<table>.parquet`` datasets, or with ``--text`` of raw
+``<table>.tsv`` exports, and ``OUT`` the output folder, replaced when it exists.
+``--rejected FOLDER`` writes the export lines without an integer id there as
+``(line_no, line)``. Both options stand before the job's name, and ``--text``
+needs ``spark.checkpoint.dir``. Arguments are validated before any work.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from pyspark.sql import SparkSession
 
 from roomscope.plans import jobs
 from roomscope.session import apply_recommended_conf
-from roomscope.sources.tables import read_table
+from roomscope.sources.listing_lines import quarantined_listing_lines
+from roomscope.sources.tables import read_export, read_table
 
 REPORTS = {
     "city_price_report": (jobs.city_price_report, ["listings"]),
@@ -37,6 +41,8 @@ REPORTS = {
 
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="roomscope", description="Run a rental-market job.")
+    p.add_argument("--text", action="store_true", help="read raw .tsv exports instead of Parquet tables")
+    p.add_argument("--rejected", metavar="FOLDER", help="where to write listing lines without an integer id")
     sub = p.add_subparsers(dest="job", required=True)
     alt = sub.add_parser("alternatives", help="rank alternatives to a listing on a date")
     for name in ("data", "out", "listing_id", "date", "pct", "km", "top_n"):
@@ -61,7 +67,10 @@ def parser() -> argparse.ArgumentParser:
 
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     def t(name: str):
-        return read_table(spark, args.data, name)
+        table = (read_export if args.text else read_table)(spark, args.data, name)
+        if name == "listing_lines" and args.rejected:
+            quarantined_listing_lines(table).write.mode("overwrite").parquet(args.rejected)
+        return table
 
     if args.job == "alternatives":
         jobs.validate_alternative_args(args.listing_id, args.date, args.pct, args.km, args.top_n)

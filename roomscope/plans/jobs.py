@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomscope.operators import cleaning, keywords, market, neighborhoods, recommend
+from roomscope.session import written_out
 from roomscope.sources.listing_lines import parse_listing_lines
 from roomscope.sources.writers import write_ranked_tsv, write_report_csv, write_tuple_text
 
@@ -94,8 +95,8 @@ def listing_keywords_job(listing_lines: DataFrame, listing_id, output_path: str,
 
 def _kept(result: DataFrame, keep: bool) -> DataFrame:
     # Tuple text cannot be read back exactly (a list holding only '' prints
-    # as []), so callers that want the rows too can keep them cached instead.
-    return result.persist() if keep else result
+    # as []), so callers that want the rows too get them from a table of their own.
+    return written_out(result, "report-rows") if keep else result
 
 
 def neighborhood_vocabulary_job(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,3 +51,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run's output under the checkpoint root."""
     return f"{checkpoint_root(spark)}/roomscope-runs/{name}-{uuid.uuid4().hex}"
+
+
+def written_out(table: DataFrame, name: str) -> DataFrame:
+    """``table``, written to the shared scratch folder and read back.
+
+    Whatever uses the result several times reads it instead of computing it again.
+    """
+    path = fresh_output_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def dealt_anew(table: DataFrame) -> DataFrame:
+    """``table`` spread evenly over tasks, for joins on the key it was grouped by.
+
+    Adaptive execution splits a hot key only where both sides of a join come
+    from a shuffle of their own, which a side just grouped by the key doesn't.
+    """
+    return table.hint("rebalance")

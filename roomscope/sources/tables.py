@@ -49,6 +49,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_export(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one raw table from its tab-separated text export ``<table>.tsv``.
+
+    The calendar and the neighborhood map have no header line; listings and
+    reviews have one that names their columns.
+    """
+    from roomscope.functions.parsing import parse_int64
+
+    path = f"{data_dir.rstrip('/')}/{name}.tsv"
+    plain = {"listing_lines": read_text_lines, "calendar_days": read_calendar_tsv, "neighborhood_map": read_neighborhoods_tsv}
+    if name in plain:
+        return plain[name](spark, path)
+    rows = read_tsv(spark, path)
+    return rows.select([(parse_int64(f.name) if f.dataType == L() else F.col(f.name)).alias(f.name) for f in SCHEMAS[name]])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one raw table as a stream of newly arriving Parquet files.
 

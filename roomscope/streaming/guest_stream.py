@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from roomscope.operators.market import top_k_per_group
+from roomscope.session import written_out
 from roomscope.streaming.results import read_version, write_version
 
 RESULT_SCHEMA = StructType(
@@ -57,6 +58,8 @@ def start_top_guests_by_city(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query; with ``available_now`` it processes what has arrived, then stops."""
+    # Every batch joins the listings, so they are cleaned once and not in each batch.
+    listings_clean = written_out(listings_clean.select("id", "city"), "stream-cities")
     writer = (
         stay_counts(reviews_stream, listings_clean)
         .writeStream.outputMode("update")

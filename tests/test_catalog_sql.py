@@ -13,8 +13,6 @@ SCALES = ["sf0.01", "odd"]
 
 
 def _norm(v):
-    # Values compare exactly: sums are exact and distances are reported rounded,
-    # so both engines give the same doubles bit for bit.
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, float):

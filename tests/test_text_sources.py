@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomscope.plans import cli
+from roomscope.sources.listing_lines import parse_listing_lines
 from roomscope.sources.tables import read_calendar_tsv, read_neighborhoods_tsv, read_table, read_text_lines
 
 
@@ -76,3 +77,15 @@ def test_cli_keyword_and_vocabulary_jobs(spark, smallest, scratch):
     nk = os.path.join(scratch, "nk")
     assert cli.main(["neighborhood-keywords", smallest, nk, "No Such Place"]) == 1
     assert not os.path.exists(nk)
+
+
+def test_keywords_run_on_a_raw_export_and_set_rejected_lines_aside(spark, smallest, scratch):
+    lines = [r["line"] for r in read_table(spark, smallest, "listing_lines").orderBy("line_no").collect()]
+    lines.insert(1, "no integer id here")  # made up for the test
+    with open(os.path.join(scratch, "listing_lines.tsv"), "w", encoding="utf-8") as f:
+        f.write("\n".join(lines) + "\n")
+    target = str(parse_listing_lines(read_table(spark, smallest, "listing_lines")).agg(F.min("id")).first()[0])
+    out, rejected = os.path.join(scratch, "out"), os.path.join(scratch, "rejected")
+    cli.run(cli.parser().parse_args(["--text", "--rejected", rejected, "listing-keywords", scratch, out, target]), spark)
+    assert os.path.exists(os.path.join(out, "_SUCCESS"))
+    assert (2, "no integer id here") in [tuple(r) for r in spark.read.parquet(rejected).collect()]
