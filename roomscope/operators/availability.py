@@ -11,7 +11,7 @@ the number of days the calendar spans, not by the number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
@@ -63,6 +63,23 @@ def occupancy_by_listing(calendar: DataFrame) -> DataFrame:
     )
 
 
+def free_periods_by_listing(calendar_clean: DataFrame) -> DataFrame:
+    """Every unbroken run of free days per listing, with its nights and total asking price.
+
+    A day costs what the listing's cheapest free unit asks; a run with a day
+    that has no price has no total. Units are combined before the shuffle, so
+    the window sees one row per listing and free day at most.
+    """
+    free = calendar_clean.where("available AND day IS NOT NULL").groupBy("listing_id", "day").agg(F.min("price").alias("price"))
+    # Within a run, days and their row numbers grow alike.
+    number = F.row_number().over(Window.partitionBy("listing_id").orderBy("day"))
+    runs = free.withColumn("run", F.date_sub("day", number)).groupBy("listing_id", "run")
+    total = F.when(F.count("price") == F.count("*"), F.sum("price"))
+    return runs.agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("nights"), total.alias("total_price")
+    ).drop("run")
+
+
 def free_listings_by_city_date(listings_clean: DataFrame, calendar: DataFrame) -> DataFrame:
     """Number of listings free on each date in each city; unknown calendar ids drop out.
 
@@ -102,6 +119,22 @@ FROM (SELECT listing_id, date, bool_or(available = 't') AS free FROM calendar_da
 GROUP BY listing_id
 """
 
+FREE_PERIODS_BY_LISTING_SQL = f"""
+WITH free AS (
+  SELECT listing_id, CAST(day AS DATE) AS day, min(price) AS price
+  FROM (SELECT listing_id, {q.price('price')} AS price, available,
+               CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS day FROM calendar_days)
+  WHERE available = 't' AND day IS NOT NULL GROUP BY 1, 2
+), starts AS (
+  SELECT *, coalesce(day - lag(day) OVER (PARTITION BY listing_id ORDER BY day) > 1, true) AS new_run FROM free
+), runs AS (
+  SELECT *, count_if(new_run) OVER (PARTITION BY listing_id ORDER BY day) AS run FROM starts
+)
+SELECT listing_id, min(day) AS first_day, max(day) AS last_day, count(*) AS nights,
+       CASE WHEN count(price) = count(*) THEN sum(price) END AS total_price
+FROM runs GROUP BY listing_id, run
+"""
+
 FREE_LISTINGS_BY_CITY_DATE_SQL = q.with_ctes(
     """
 SELECT l.city, f.date, count(*) AS n_free

@@ -23,7 +23,8 @@ from roomscope.session import dealt_anew
 REVIEW_SHARE_NUM, REVIEW_SHARE_DEN, NIGHTS_PER_STAY, MONTHS = 10, 7, 3, 12
 
 
-def _nights(total: F.Column) -> F.Column:
+def nights_a_year(total: F.Column) -> F.Column:
+    """Booked nights a year behind a (total of) monthly review rates."""
     return total / REVIEW_SHARE_DEN * REVIEW_SHARE_NUM * NIGHTS_PER_STAY * MONTHS
 
 
@@ -63,18 +64,18 @@ def avg_reviews_by_city(listings_clean: DataFrame, nulls: str = "skip") -> DataF
 
 def nights_booked_total(listings_clean: DataFrame) -> DataFrame:
     """Estimated nights booked per year over all listings."""
-    return listings_clean.agg(_nights(F.sum(F.col("reviews_per_month"))).alias("nights"))
+    return listings_clean.agg(nights_a_year(F.sum(F.col("reviews_per_month"))).alias("nights"))
 
 
 def nights_booked_by_city(listings_clean: DataFrame) -> DataFrame:
     """Estimated nights booked per year in each city."""
-    return listings_clean.groupBy("city").agg(_nights(F.sum(F.col("reviews_per_month"))).alias("nights"))
+    return listings_clean.groupBy("city").agg(nights_a_year(F.sum(F.col("reviews_per_month"))).alias("nights"))
 
 
 def revenue_by_city(listings_clean: DataFrame) -> DataFrame:
     """Estimated yearly guest spend per city: each listing's nights times its price, summed."""
     spend = F.col("reviews_per_month") * F.col("price")
-    return listings_clean.groupBy("city").agg(_nights(F.sum(spend)).alias("revenue"))
+    return listings_clean.groupBy("city").agg(nights_a_year(F.sum(spend)).alias("revenue"))
 
 
 def listings_per_host(listings_clean: DataFrame) -> DataFrame:
@@ -329,7 +330,7 @@ def revenue_by_neighborhood(pairs: DataFrame) -> DataFrame:
     scaled to nights per year. A listing mapped to two names counts in both.
     """
     spend = F.col("reviews_per_month") * F.col("price")
-    return pairs.groupBy("neighborhood").agg(_nights(F.sum(spend)).alias("revenue"))
+    return pairs.groupBy("neighborhood").agg(nights_a_year(F.sum(spend)).alias("revenue"))
 
 
 REVENUE_BY_NEIGHBORHOOD_SQL = q.with_ctes(

@@ -23,7 +23,9 @@ from roomscope.operators import (
     keywords,
     market,
     neighborhoods,
+    profile,
     recommend,
+    scrapes,
 )
 from roomscope.plans import jobs
 from roomscope.session import dealt_anew, fresh_output_dir
@@ -692,3 +694,32 @@ def revenue_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_BY_NEIGHBORHOOD_SQL = market.REVENUE_BY_NEIGHBORHOOD_SQL
+
+
+def free_periods_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return availability.free_periods_by_listing(cleaning.clean_calendar(_t(spark, data_dir, "calendar_days")))
+
+
+FREE_PERIODS_BY_LISTING_SQL = availability.FREE_PERIODS_BY_LISTING_SQL
+
+
+# Tables derived from several exports ------------------------------------------
+
+def scrape_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("listings", "listing_lines")]
+    return jobs.scrape_changes_job(*tables, _job_output(spark, "scrape_changes"))
+
+
+SCRAPE_CHANGES_JOB_SQL = scrapes.SCRAPE_CHANGES_SQL
+
+
+def listing_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("listings", "calendar_days", "neighborhood_map", "reviews")]
+    return jobs.listing_profile_job(*tables, _job_output(spark, "listing_profile"))
+
+
+LISTING_PROFILE_JOB_SQL = profile.LISTING_PROFILE_SQL
+
+
+def price_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.price_estimate_job(_t(spark, data_dir, "listings"), _job_output(spark, "price_estimate"))

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.operators import cleaning, keywords, market, neighborhoods, recommend
+from roomscope.operators import cleaning, keywords, market, neighborhoods, pricing, profile, recommend, scrapes
 from roomscope.session import written_out
 from roomscope.sources.listing_lines import parse_listing_lines
 from roomscope.sources.writers import write_ranked_tsv, write_report_csv, write_tuple_text
@@ -157,3 +157,33 @@ def top_guests_by_city_report(listings: DataFrame, reviews: DataFrame, output_pa
     result = _kept(market.top_guests_wide(cleaning.clean_listings(listings), reviews), keep)
     write_tuple_text(result, output_path, ["city"], single_file=True)
     return result
+
+
+def _table(result: DataFrame, path: str) -> DataFrame:
+    """``result`` written as a table, replacing what an earlier run left there, and read back."""
+    result.write.mode("overwrite").parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)
+
+
+def scrape_changes_job(listings: DataFrame, listing_lines: DataFrame, output_path: str) -> DataFrame:
+    """Write the listings brought up to date with a later scrape, and return what changed."""
+    earlier, later = cleaning.clean_listings(listings), parse_listing_lines(listing_lines)
+    _table(scrapes.merged_listings(earlier, later), f"{output_path}/listings")
+    return _table(scrapes.scrape_changes(earlier, later), f"{output_path}/changes")
+
+
+def listing_profile_job(
+    listings: DataFrame, calendar_days: DataFrame, neighborhood_map: DataFrame, reviews: DataFrame, output_path: str
+) -> DataFrame:
+    """Write one wide row per listing as a table for dashboards."""
+    names = cleaning.clean_neighborhood_map(neighborhood_map)
+    return _table(profile.listing_profile(cleaning.clean_listings(listings), calendar_days, names, reviews), output_path)
+
+
+def price_estimate_job(listings: DataFrame, output_path: str) -> DataFrame:
+    """Write the learned price model, an estimate for every listing and the error on held-out ones."""
+    priced = pricing.priced_listings(listings)
+    model = _table(pricing.learn_prices(priced), f"{output_path}/model")
+    estimates = _table(pricing.estimate_prices(priced, model), f"{output_path}/estimates")
+    _table(pricing.estimate_error(estimates), f"{output_path}/error")
+    return estimates
