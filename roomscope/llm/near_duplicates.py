@@ -48,7 +48,8 @@ SCAN_COST = 3.0
 SUBSET_PARTS = 2
 SPARE_PARTS = 1
 
-# A sketch holds the parity of a set's shingles in so many buckets.
+# A sketch holds the parity of a set's shingles in at least so many buckets.
+# Larger sets get more, as a full sketch would tell none of them apart.
 SKETCH_BITS = 2048
 
 # Comparison: shingles and documents in one block.
@@ -124,10 +125,58 @@ class PartKeys:
 
 def sketch(hashes: np.ndarray) -> bytes:
     """Two sets differ in at least as many shingles as their sketches in bits."""
-    counts = np.bincount((hashes % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    bits = SKETCH_BITS
+    while bits < len(hashes):
+        bits *= 2
+    counts = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
+class Sketches:
+    """Sizes and sketches of many sets, which are referred to by their row numbers."""
+
+    def __init__(self, sizes: np.ndarray, sketches: list[bytes], percent: int):
+        self._sizes, self._percent = sizes, percent
+        self._words = np.frombuffer(b"".join(sketches), dtype=np.uint64)
+        self._widths = np.array([len(s) // 8 for s in sketches], dtype=np.int64)
+        self._starts = np.cumsum(self._widths) - self._widths
+
+    def _folded(self, rows: np.ndarray, width: int, to: int) -> np.ndarray:
+        # Bucket numbers are remainders, so the parts of a wide sketch add up to the narrow one.
+        words = self._words[self._starts[rows][:, None] + np.arange(width)]
+        return np.bitwise_xor.reduce(words.reshape(len(rows), width // to, to), axis=1)
+
+    def may_be_similar(self, rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each row and its other: False only if they certainly stay below the threshold."""
+        most = (self._sizes[rows] + self._sizes[others]) * (100 - self._percent) // (100 + self._percent)
+        possible = np.abs(self._sizes[rows] - self._sizes[others]) <= most
+        widths = self._widths[rows], self._widths[others]
+        left = np.flatnonzero(possible)
+        while len(left):
+            width, other_width = widths[0][left[0]], widths[1][left[0]]
+            alike = (widths[0][left] == width) & (widths[1][left] == other_width)
+            now, left = left[alike], left[~alike]
+            to = min(width, other_width)
+            for at in range(0, len(now), 4096):
+                part = now[at : at + 4096]
+                bits = self._folded(rows[part], width, to) ^ self._folded(others[part], other_width, to)
+                possible[part] = np.bitwise_count(bits).sum(axis=1, dtype=np.int64) <= most[part]
+        return possible
+
+    def links(self, rows: np.ndarray) -> list[tuple[int, int]]:
+        """Links that connect all of ``rows`` whose sizes and sketches allow them to be similar."""
+        links, waiting, unseen = [], [], rows
+        while len(unseen):
+            if not waiting:
+                waiting, unseen = [unseen[0]], unseen[1:]
+            at = waiting.pop()
+            near = self.may_be_similar(np.full(len(unseen), at), unseen)
+            links += [(at, other) for other in unseen[near]]
+            waiting += unseen[near].tolist()
+            unseen = unseen[~near]
+        return links
+
+
 def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """``(doc_id, n_shingles, sign_a, sign_b, sketch, keys)``: equal signs mean equal sets."""
 
@@ -179,25 +228,11 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     return links
 
 
-def may_be_similar(size: np.ndarray, other_size: np.ndarray, bits: np.ndarray, other_bits: np.ndarray, percent: int) -> np.ndarray:
-    """False only for sets that certainly stay below the threshold."""
-    differ = np.bitwise_count(bits ^ other_bits).sum(axis=1, dtype=np.int64)
-    least = np.maximum(differ, np.abs(size - other_size))
-    return least * (100 + percent) <= (size + other_size) * (100 - percent)
-
-
-def sketched_links(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets whose sizes and sketches allow them to be similar."""
-    links, waiting, unseen = [], [], np.arange(len(ids))
-    while len(unseen):
-        if not waiting:
-            waiting, unseen = [unseen[0]], unseen[1:]
-        at = waiting.pop()
-        near = may_be_similar(sizes[unseen], sizes[at], sketches[unseen], sketches[at], percent)
-        links += [(int(ids[at]), int(ids[other])) for other in unseen[near]]
-        waiting += unseen[near].tolist()
-        unseen = unseen[~near]
-    return links
+def _different_lists(met: DataFrame) -> DataFrame:
+    """One ``component`` for all keys under which the same sets meet: near copies share most of their keys."""
+    members = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"members_{seed}") for seed in (0, 1)]
+    lists = met.groupBy("component").agg(F.count("*").alias("n"), *members)
+    return lists.groupBy("n", "members_0", "members_1").agg(F.min("component").alias("component")).select("component")
 
 
 def _in_blocks(space: Workspace, name: str, members: DataFrame) -> DataFrame:
@@ -227,16 +262,16 @@ def _possible_links(space: Workspace, signed: DataFrame, met: DataFrame, percent
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("component")
         ids, sizes = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
-        bits = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint64).reshape(len(rows), -1)
+        sketches = Sketches(sizes, rows["sketch"].tolist(), percent)
         starts = np.flatnonzero(np.diff(rows["component"].to_numpy(), prepend=rows["component"].iloc[0] - 1))
         lengths = np.diff(starts, append=len(rows))
         pair = starts[lengths == 2]  # most lists, compared all at once
-        near = may_be_similar(sizes[pair], sizes[pair + 1], bits[pair], bits[pair + 1], percent)
-        links = list(zip(ids[pair[near]].tolist(), ids[pair[near] + 1].tolist(), strict=True))
-        for start, length in zip(starts[lengths > 2].tolist(), lengths[lengths > 2].tolist(), strict=True):
-            part = slice(start, start + length)
-            links += sketched_links(ids[part], sizes[part], bits[part], percent)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        pair = pair[sketches.may_be_similar(pair, pair + 1)]
+        links = list(zip(pair, pair + 1, strict=True))
+        for start, length in zip(starts[lengths > 2], lengths[lengths > 2], strict=True):
+            links += sketches.links(np.arange(start, start + length))
+        found = np.array(links, dtype=np.int64).reshape(-1, 2)
+        return pd.DataFrame({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
 
     placed = _in_blocks(space, "lists", met).join(sketches, "node")
     return placed.groupBy("work", "i", "j").applyInPandas(compare, "a long, b long").distinct()
@@ -270,7 +305,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     postings = entered.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("keys").alias("component"))
     keys_met = postings.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
     met = space.keep(postings.join(space.keep(keys_met, "keys-met"), "component"), "met")
-    possible = space.keep(_possible_links(space, signed, met, percent), "possible")
+    different = space.keep(met.join(_different_lists(met), "component", "left_semi"), "different")
+    possible = space.keep(_possible_links(space, signed, different, percent), "possible")
     sizes = firsts.select(F.col("first").alias("node"), "n_shingles")
     candidates = space.keep(connected_components(possible).join(sizes, "node"), "candidates")
     links = _exact_links(space, documents, candidates, words, percent)
