@@ -24,8 +24,9 @@ same set are represented by one of them throughout.
 
 Defined results: a document without words or text has an empty set and links
 with nothing; one with fewer words than a shingle has its whole word
-sequence as the only shingle; each input row gives one output row. Ids must
-be unique integers.
+sequence as the only shingle; each input row gives one output row, and rows
+that repeat an id and its text get the same one. Ids must be integers, and
+different texts must have different ones.
 """
 
 from __future__ import annotations
@@ -255,9 +256,9 @@ def _in_blocks(space: Workspace, name: str, members: DataFrame) -> DataFrame:
     return small.unionByName(large)
 
 
-def _possible_links(space: Workspace, signed: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+def _possible_links(space: Workspace, entered: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` among the sets ``(node, component, n_shingles)`` that meet under a key."""
-    sketches = signed.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
+    sketches = entered.select(F.col("doc_id").alias("node"), "n_shingles", "sketch")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("component")
@@ -282,6 +283,7 @@ def _exact_links(space: Workspace, documents: DataFrame, candidates: DataFrame,
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates(["node", "text"])
         sets = [shingle_set(text, words) for text in rows["text"]]
         return pd.DataFrame(similar_links(rows["node"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
 
@@ -296,17 +298,18 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     is its own component.
     """
     space = Workspace(documents.sparkSession, "near-duplicates")
-    signed = space.keep(_signed(documents, words, percent), "signed")
+    signed = space.keep(_signed(documents, words, percent).withColumn("row", F.monotonically_increasing_id()), "signed")
     signs = ["sign_a", "sign_b", "n_shingles"]
-    firsts = signed.where("n_shingles > 0").groupBy(*signs).agg(F.min("doc_id").alias("first"))
+    firsts = signed.where("n_shingles > 0").groupBy(*signs).agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row"))
     firsts = space.keep(firsts, "firsts")
-    # Of equal sets only the first is entered.
-    entered = signed.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    # Of equal sets only the first is entered, and only once if its row is repeated:
+    # lists of members are told apart by sums in which a member that occurs twice cancels.
+    entered = signed.join(firsts.select("row"), "row", "left_semi")
     postings = entered.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("keys").alias("component"))
     keys_met = postings.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
     met = space.keep(postings.join(space.keep(keys_met, "keys-met"), "component"), "met")
     different = space.keep(met.join(_different_lists(met), "component", "left_semi"), "different")
-    possible = space.keep(_possible_links(space, signed, different, percent), "possible")
+    possible = space.keep(_possible_links(space, entered, different, percent), "possible")
     sizes = firsts.select(F.col("first").alias("node"), "n_shingles")
     candidates = space.keep(connected_components(possible).join(sizes, "node"), "candidates")
     links = _exact_links(space, documents, candidates, words, percent)

@@ -97,6 +97,17 @@ def test_similar_sets_are_linked(documents, texts, size, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == dict(enumerate(zip(map(len, sets), group)))
 
 
+def test_near_copies_are_linked_when_every_row_is_repeated(spark):
+    chance = random.Random(8)
+    rows = []
+    for group in range(12):
+        words = [f"w{chance.randrange(10**6)}" for _ in range(120)]
+        rows += [(2 * group, " ".join(words)), (2 * group + 1, " ".join([*words[:-1], "changed"]))]
+    documents = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(documents, 5, 80).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted((i, i // 2 * 2) for i, _ in rows * 2)
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
