@@ -105,12 +105,14 @@ def rotating_schedules(sources: DataFrame, schedules: tuple = SCHEDULES) -> Data
 
 
 def mix_sources(documents: DataFrame, share: float = MIX_SHARE, max_repeats: int = MAX_REPEATS, schedules: tuple = SCHEDULES) -> DataFrame:
-    """``(doc_id, size, source_size, target, taken, positions)`` per document.
+    """``(doc_id, text_hash, size, source_size, target, taken, positions)`` per document.
 
     ``positions`` holds a moment of training for every time the document is
     taken, and is empty when it is left out.
     """
-    sized = documents.select("doc_id", F.col("source").alias("source"), n_words(F.col("text")).alias("size")).checkpoint()
+    sized = documents.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.col("source").alias("source"), n_words(F.col("text")).alias("size")
+    ).checkpoint()
     slices = max(1, -(-sized.count() // ROWS_PER_SLICE))
     order = F.xxhash64(F.lit("order"), "doc_id")
     placed = sized.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(slices))).withColumn("order", order)
@@ -135,18 +137,23 @@ def mix_sources(documents: DataFrame, share: float = MIX_SHARE, max_repeats: int
         lambda i: position_at(F.col("segments"), (i * F.col("source_size") + F.col("middle")) / F.col("target") * F.col("weight")),
     )
     return joined.withColumn("middle", middle).withColumn("copies", copies).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), moments.alias("positions")
+        "doc_id", "text_hash", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), moments.alias("positions")
     )
 
 
 def in_training_order(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents as often as they are taken, sorted by their moments of training."""
-    taken = mix.select(F.col("doc_id").alias("_id"), F.explode("positions").alias("_position"))
-    repeated = documents.join(taken, F.col("doc_id") == F.col("_id"))
-    return repeated.orderBy("_position", "_id").select(*[documents[c] for c in documents.columns])
+    """The documents as often as they are taken, sorted by their moments of training.
+
+    Rows that repeat an id and its text have a plan each. One of them stands for
+    all, so that it comes as often as their plans say together.
+    """
+    key = F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("text"))
+    taken = mix.select(key.alias("_key"), F.explode("positions").alias("_position"))
+    single = documents.withColumn("_key", F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))).dropDuplicates(["_key"])
+    return single.join(taken, "_key").orderBy("_position", "_key").select(documents.columns)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document, in the order of first use."""
-    mix = mix_sources(read_corpus_table(spark, data_dir, "documents"))
+    mix = mix_sources(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
     return mix.orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
