@@ -63,6 +63,10 @@ def gram_presence(texts: list[str | None]) -> np.ndarray:
     return present
 
 
+def has_letters(texts: list[str | None]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+
 def _scaled(present: np.ndarray) -> np.ndarray:
     """Presence rows of unit length: their products are kernel values."""
     rows = present.astype(np.float32)
@@ -79,7 +83,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The best language of each text and its score from 0 to 1."""
-        lettered = np.array([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+        lettered = has_letters(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         scores = _scaled(gram_presence(texts)) @ self.weights + self.offsets
@@ -164,15 +168,26 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose text has a language; all columns stay as they are."""
+    """The documents whose text has a letter, with the predicted language where ``lang`` is null.
+
+    ``lang`` stays null if the model knows no language. All else stays as it is.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def work(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
                 part = batch.slice(at, TEXTS_AT_A_TIME)
-                names, _ = shared.value.predict(part.column("text").to_pylist())
-                yield part.filter(pa.array([name != UNDETERMINED for name in names]))
+                part = part.filter(pa.array(has_letters(part.column("text").to_pylist())))
+                langs = part.column("lang").to_pylist()
+                unknown = [i for i, lang in enumerate(langs) if lang is None]
+                if unknown and shared.value.languages:
+                    texts = part.column("text").take(pa.array(unknown)).to_pylist()
+                    for i, name in zip(unknown, shared.value.predict(texts)[0], strict=True):
+                        langs[i] = name
+                    at = part.schema.get_field_index("lang")
+                    part = part.set_column(at, part.schema.field(at), pa.array(langs, type=part.schema.field(at).type))
+                yield part
 
     return documents.mapInArrow(work, documents.schema)
 

@@ -24,3 +24,14 @@ def test_repeated_rows_are_taken_as_often_as_planned(spark):
         planned[r["doc_id"], r["text_hash"]] += len(r["positions"])
     taken = source_mix.in_training_order(docs, mix).selectExpr("doc_id", "xxhash64(text)").collect()
     assert Counter(map(tuple, taken)) == +planned
+
+
+def test_documents_without_labels_keep_their_place_and_get_a_language(spark):
+    texts = ["the river and the house", "der Fluss und das Haus", "12 345", None]
+    rows = [(i, texts[i % 4], ("en", "de", None, None)[i % 4] if i < 40 else None, "a") for i in range(48)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {i: ("en", "de")[i % 4] for i in range(48) if i % 4 < 2}
+    unlabelled = docs.where("doc_id >= 40")
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
+    assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(i, None) for i in (40, 41, 44, 45)]
