@@ -5,8 +5,9 @@ sequence are cut. The pieces are then packed by bin completion: the longest
 piece left opens a sequence, and branch and bound looks for the filling of
 its remaining room that wastes least. Only undominated fillings are tried,
 those to which no left-out piece could be added and whose last piece could
-not be swapped for a longer one. The best filling so far is the incumbent;
-a branch ends when it can't waste less, and a search ends at waste 0.
+not be swapped for a longer one; several shorter pieces may take its place.
+The best filling so far is the incumbent; a branch ends when it can't waste
+less, and a search ends at waste 0.
 
 Pieces are dealt at random to groups that are packed independently, so the
 work spreads over the cluster and no group depends on a source or a length.
@@ -137,36 +138,39 @@ class _Shelf:
         values, counts = self.values, self.counts
         best: list[int] = []
         least = left = room
+        if not values or values[0] > room:
+            return best
+        shortest = values[0]
         chosen: list[int] = []
         at = bisect_right(values, left) - 1
-        repeats = 0  # of the last chosen length
+        repeats = 0  # how often the length in question is chosen already
         while True:
-            if at >= 0 and repeats == counts[values[at]] and chosen and chosen[-1] == values[at]:
-                at -= 1  # all pieces of this length are in
-            if at >= 0:
+            # No more than left // shortest pieces can follow, none longer than the one in question.
+            while at >= 0 and left - values[at] * (left // shortest) < least:
                 length = values[at]
-                repeats = repeats + 1 if chosen and chosen[-1] == length else 1
+                if repeats == counts[length]:
+                    at, repeats = at - 1, 0
+                    continue
                 chosen.append(length)
                 left -= length
-                if left >= values[0]:
-                    at = min(at, bisect_right(values, left) - 1)
-                    continue
-            # Nothing more can be added.
+                repeats += 1
+                fitting = bisect_right(values, left) - 1
+                if fitting < at:
+                    at, repeats = fitting, 0
             if left < least:
                 best, least = chosen.copy(), left
             budget -= 1
             if not least or budget <= 0:
                 return best
-            # The last piece was the longest that fits; a shorter one in its
-            # place is dominated. Change the one before it instead.
-            if at >= 0 and chosen:
-                left += chosen.pop()
-            if not chosen:
+            # Shorten the last piece so far that another one fits beside it; less would be dominated.
+            while chosen:
+                last = chosen.pop()
+                left += last
+                at, repeats = bisect_right(values, min(last - 1, left - shortest)) - 1, 0
+                if at >= 0 and left - values[at] * (left // shortest) < least:
+                    break
+            else:
                 return best
-            last = chosen.pop()
-            left += last
-            at = bisect_right(values, last) - 2
-            repeats = 0
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

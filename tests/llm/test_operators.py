@@ -169,6 +169,23 @@ def test_packing_fills_sequences_without_gaps():
     assert sequence.max() + 1 <= 1.01 * lengths.sum() / 100
 
 
+def test_packing_replaces_a_piece_by_several_shorter_ones():
+    sequence, _ = packing.pack_lengths(np.array([2500] * 2 + [1500] * 2 + [1096] + [798] * 4), 4096)
+    assert sequence.max() + 1 == 3
+
+
+def test_search_finds_the_least_waste():
+    chance = random.Random(4)
+    for _ in range(300):
+        lengths = [chance.randint(5, 60) for _ in range(chance.randint(1, 9))]
+        room = chance.randint(1, 120)
+        reached = {0}
+        for length in lengths:
+            reached |= {r + length for r in reached if r + length <= room}
+        found = packing._Shelf(np.array(lengths)).complete(room, budget=10**6)
+        assert sum(found) == max(reached) and all(found.count(f) <= lengths.count(f) for f in found)
+
+
 def test_word_table_gives_the_tokenizers_ids(texts):
     from tokenizers import Tokenizer
 
