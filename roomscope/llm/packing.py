@@ -9,8 +9,8 @@ not be swapped for a longer one; several shorter pieces may take its place.
 The best filling so far is the incumbent; a branch ends when it can't waste
 less, and a search ends at waste 0.
 
-Pieces are dealt at random to groups that are packed independently, so the
-work spreads over the cluster and no group depends on a source or a length.
+Stretches of the documents' order form groups that are packed independently,
+so the work spreads over the cluster and the sequences follow that order.
 
 Defined results: a null text counts as empty and yields one piece with only
 the closing id; each row is packed once, also when rows or ids repeat.
@@ -21,9 +21,9 @@ from __future__ import annotations
 import os
 import re
 from bisect import bisect_right
+from collections.abc import Generator, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,9 @@ from roomscope.llm.tables import in_small_batches, read_corpus_table
 
 SEQUENCE_TOKENS = 4096
 CLOSING_ID = 1
-PIECES_PER_GROUP = 50_000
+# A group is packed when it has so many tokens: about a thousand sequences, which
+# leaves hardly any room unused and keeps a training order that changes slowly.
+GROUP_TOKENS = 1 << 22
 # Fillings looked at for one sequence before the incumbent is taken. It bounds
 # the time that a search may take, not what is packed.
 STEPS_PER_SEQUENCE = 200
@@ -89,32 +91,19 @@ def _word_table(definition: str) -> WordTable:
     return _tables[key]
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``(doc_id, piece, start, length, token_ids)`` of all documents.
-
-    ``token_ids`` are little-endian unsigned 32-bit numbers. The tokenizer file
-    is read on the driver and sent to the executors.
-    """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        definition = documents.sparkSession.sparkContext.broadcast(f.read())
+def _cut(batch: pa.RecordBatch, table: WordTable, capacity: int) -> pa.RecordBatch:
+    """The pieces of a batch's documents; ``row`` and ``doc_id`` are those of the document."""
     closing = np.array([CLOSING_ID], dtype="<u4").tobytes()
-
-    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        table = _word_table(definition.value)
-        out = {"at": [], "piece": [], "start": [], "length": [], "token_ids": []}
-        for at, text in enumerate(batch.column("text").to_pylist()):
-            ids = table.ids(text) + closing
-            for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[start : start + 4 * capacity]
-                for name, value in zip(out, (at, piece, start // 4, len(part) // 4, part), strict=True):
-                    out[name].append(value)
-        rows = pa.array(out.pop("at"), type=pa.int64())
-        columns = {"doc_id": batch.column("doc_id").take(rows), "piece": pa.array(out.pop("piece"), type=pa.int32())}
-        return pa.RecordBatch.from_pydict(columns | out)
-
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary"
-    return documents.select("doc_id", "text").mapInArrow(in_small_batches(work), schema)
+    out = {"at": [], "piece": [], "start": [], "length": [], "token_ids": []}
+    for at, text in enumerate(batch.column("text").to_pylist()):
+        ids = table.ids(text) + closing
+        for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
+            part = ids[start : start + 4 * capacity]
+            for name, value in zip(out, (at, piece, start // 4, len(part) // 4, part), strict=True):
+                out[name].append(value)
+    rows = pa.array(out.pop("at"), type=pa.int64())
+    columns = {"row": batch.column("row").take(rows), "doc_id": batch.column("doc_id").take(rows)}
+    return pa.RecordBatch.from_pydict(columns | {"piece": pa.array(out.pop("piece"), type=pa.int32())} | out)
 
 
 class _Shelf:
@@ -174,53 +163,96 @@ class _Shelf:
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence number and the offset of each piece."""
+    """The sequence number and the offset of each piece.
+
+    Sequences are numbered by the mean place of their tokens in the order
+    given, and the pieces of a sequence keep that order.
+    """
     shelf = _Shelf(lengths)
     order = np.argsort(lengths, kind="stable")
     ends = np.searchsorted(lengths[order], np.arange(capacity + 2))
     following = ends[:-1].tolist()  # the next piece of each length
-    sequence, offset = np.zeros(len(lengths), dtype=np.int64), np.zeros(len(lengths), dtype=np.int64)
+    sequence = np.zeros(len(lengths), dtype=np.int64)
     number = 0
     while shelf.values:
         longest = shelf.values[-1]
         shelf.take(longest)
-        at = 0
         filling = shelf.complete(capacity - longest)
+        for length in filling:
+            shelf.take(length)
         for length in (longest, *filling):
-            if at:
-                shelf.take(length)
-            piece = order[following[length]]
+            sequence[order[following[length]]] = number
             following[length] += 1
-            sequence[piece], offset[piece] = number, at
-            at += length
         number += 1
+    places = np.bincount(sequence, weights=lengths * np.arange(len(lengths))) / np.bincount(sequence, weights=lengths)
+    sequence = np.argsort(np.argsort(places, kind="stable"))[sequence]
+    order = np.argsort(sequence, kind="stable")
+    starts = np.cumsum(lengths[order]) - lengths[order]
+    offset = np.zeros(len(lengths), dtype=np.int64)
+    offset[order] = starts - starts[np.searchsorted(sequence[order], sequence[order])]
     return sequence, offset
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
+def _packed(pieces: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pack the pieces of one partition, group by group."""
+    group, tokens, number = [], 0, None
 
-    The pieces of a sequence fill it from offset 0 without gaps.
+    def finish() -> Generator[pa.RecordBatch, None, int]:
+        sequence, offset = pack_lengths(np.concatenate([part.column("length").to_numpy() for part in group]), capacity)
+        at = 0
+        for part in group:
+            here = slice(at, at + part.num_rows)
+            columns = {name: part.column(name) for name in part.schema.names if name != "row"}
+            yield pa.RecordBatch.from_pydict(columns | {"sequence_id": number + sequence[here], "offset": offset[here]})
+            at += part.num_rows
+        return int(sequence.max()) + 1
+
+    for part in pieces:
+        if not part.num_rows:
+            continue
+        if number is None:
+            number = part.column("row")[0].as_py() >> 33 << 33  # the part of a row's number that tells partitions apart
+        group.append(part)
+        tokens += int(part.column("length").to_numpy().sum())
+        if tokens >= GROUP_TOKENS:
+            number += yield from finish()
+            group, tokens = [], 0
+    if group:
+        yield from finish()
+
+
+def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`` of all pieces.
+
+    The pieces of a sequence fill it from offset 0 without gaps, and sequences
+    are numbered in the order of the documents. The ids are summed up by their
+    checksum. The tokenizer file is read on the driver and sent to the executors.
     """
-    pieces = pieces.checkpoint()  # groups must stay as they are if a task runs again
-    groups = max(1, -(-pieces.count() // PIECES_PER_GROUP))
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = documents.sparkSession.sparkContext.broadcast(f.read())
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = pack_lengths(rows["length"].to_numpy(), capacity)
-        return rows.assign(sequence_id=rows["sequence_id"] * 2**32 + sequence, offset=offset)
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = _word_table(definition.value)
+        return _packed(in_small_batches(lambda batch: _cut(batch, table, capacity))(batches), capacity)
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema)
-    return dealt.groupBy("sequence_id").applyInPandas(pack, f"{schema}, offset long")
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
+    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(work, schema).select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
-    return pack_documents(read_corpus_table(spark, data_dir, "documents"))
+def in_file_order(documents: DataFrame) -> DataFrame:
+    """The rows of a Parquet table in the order in which they were written.
+
+    A plain scan reads large files first and several files in one partition.
+    """
+    place = {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
+    return documents.select("*", *[c.alias(name) for name, c in place.items()]).orderBy(*place).drop(*place)
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
-    """Tokenize and pack; the ids themselves are summed up by their checksum."""
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = token_pieces(documents, path)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    # In random order, so that no group depends on a source or a length.
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").orderBy(F.rand(0))
+    return pack_documents(documents)

@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from roomscope.llm import source_mix
+from roomscope.llm import packing, source_mix
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -35,3 +38,14 @@ def test_documents_without_labels_keep_their_place_and_get_a_language(spark):
     unlabelled = docs.where("doc_id >= 40")
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(i, None) for i in (40, 41, 44, 45)]
+
+
+def test_sequences_follow_the_training_order(spark, tmp_path):
+    words = "river stone cloud lamp quiet garden seven paper".split()
+    rows = [(i, " ".join(words[(i + j) % 8] for j in range(900 + 2 * i + i * 37 % 300)), "en", "a") for i in range(400)]
+    # Later files are larger, which a plain scan would read first.
+    table = spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, (F.col("doc_id") / 20).cast("int")).sortWithinPartitions("doc_id")
+    table.write.parquet(f"{tmp_path}/docs")
+    found = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    by_sequence = sorted(found, key=lambda r: (r["sequence_id"], r["offset"]))
+    assert np.corrcoef([r["doc_id"] for r in by_sequence], np.arange(len(found)))[0, 1] > 0.5
