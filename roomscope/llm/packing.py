@@ -222,11 +222,12 @@ def _packed(pieces: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)`` of all pieces.
+    """``(doc_id, piece, start, length, token_ids, sequence_id, offset)`` of all pieces.
 
     The pieces of a sequence fill it from offset 0 without gaps, and sequences
-    are numbered in the order of the documents. The ids are summed up by their
-    checksum. The tokenizer file is read on the driver and sent to the executors.
+    are numbered in the order of the documents. ``token_ids`` are little-endian
+    unsigned 32-bit numbers. The tokenizer file is read on the driver and sent
+    to the executors.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
@@ -237,9 +238,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capa
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
-    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(work, schema).select(
-        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(work, schema)
 
 
 def in_file_order(documents: DataFrame) -> DataFrame:
@@ -252,7 +251,9 @@ def in_file_order(documents: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the training sequences."""
+    """Where every piece of every document lies in the training sequences; ids are summed up by their checksum."""
     # In random order, so that no group depends on a source or a length.
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text").orderBy(F.rand(0))
-    return pack_documents(documents)
+    return pack_documents(documents).select(
+        "doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on small documents that are made up for these tests."""
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -40,12 +41,19 @@ def test_documents_without_labels_keep_their_place_and_get_a_language(spark):
     assert sorted((r["doc_id"], r["lang"]) for r in kept) == [(i, None) for i in (40, 41, 44, 45)]
 
 
-def test_sequences_follow_the_training_order(spark, tmp_path):
+def test_sequences_follow_the_training_order_and_hold_their_tokens(spark, tmp_path):
+    from tokenizers import Tokenizer
+
     words = "river stone cloud lamp quiet garden seven paper".split()
     rows = [(i, " ".join(words[(i + j) % 8] for j in range(900 + 2 * i + i * 37 % 300)), "en", "a") for i in range(400)]
     # Later files are larger, which a plain scan would read first.
     table = spark.createDataFrame(rows, SCHEMA).repartitionByRange(4, (F.col("doc_id") / 20).cast("int")).sortWithinPartitions("doc_id")
     table.write.parquet(f"{tmp_path}/docs")
     found = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = {}
+    for r in sorted(found, key=lambda r: (r["doc_id"], r["piece"])):
+        ids[r["doc_id"]] = ids.get(r["doc_id"], []) + np.frombuffer(r["token_ids"], dtype="<u4").tolist()
+    assert ids == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, packing.CLOSING_ID] for i, text, *_ in rows}
     by_sequence = sorted(found, key=lambda r: (r["sequence_id"], r["offset"]))
     assert np.corrcoef([r["doc_id"] for r in by_sequence], np.arange(len(found)))[0, 1] > 0.5
