@@ -16,7 +16,9 @@ with new names and reports them in a manifest, which alone says what belongs
 to the archive: files of failed or repeated attempts are never read.
 
 Defined results: a null payload counts as empty; of equal payloads the one
-with the smallest id is the response. Ids must be unique and not null.
+with the smallest id is the response; each page row gives one record, also
+when its id is null or repeated. Records of one id are told apart by their
+archive and their number in it.
 """
 
 from __future__ import annotations
@@ -42,7 +44,8 @@ HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\
 _END = b"\r\n\r\n"
 
 CHUNK_SCHEMA = (
-    "record_id string, chunk_no int, record_type string, refers_to string, n_bytes long, sha256_so_far string, last boolean"
+    "path string, record_no long, record_id string, chunk_no int, record_type string, refers_to string, payload_digest string, "
+    "n_bytes long, sha256_so_far string, last boolean"
 )
 
 
@@ -53,16 +56,15 @@ def _open(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder)
 
 
-def record_types(payloads: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
-    """Adds ``refers_to``, the id of the response that holds a record's payload, else null.
+def shared_payloads(payloads: DataFrame, min_shared_bytes: int = MIN_SHARED_BYTES) -> DataFrame:
+    """``(sha256, first)``: payloads of several records, and the id of the response that holds each.
 
     ``payloads`` holds ``id``, ``size`` and ``sha256`` of each record.
     """
     shared = payloads.where(F.col("size") >= min_shared_bytes)
-    # Written out, so that a payload shared by many records can be split over tasks in the join.
     firsts = shared.groupBy("sha256").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    revisits = shared.join(firsts.select("sha256", "first").checkpoint(), "sha256").where(F.col("id") != F.col("first"))
-    return revisits.select("id", F.col("first").alias("refers_to"))
+    # Written out, so that a payload shared by many records can be split over tasks in a join.
+    return firsts.select("sha256", "first").checkpoint()
 
 
 def chunked(payload: Column, chunk_bytes: int = CHUNK_BYTES) -> Column:
@@ -76,7 +78,7 @@ def _header(row: dict, size: int) -> bytes:
     lines = [
         "WARC/1.1",
         f"WARC-Type: {kind}",
-        f"WARC-Record-ID: <urn:record:{row['record_id']}>",
+        f"WARC-Record-ID: <urn:record:{row['record_id'] or ''}>",
         # Line breaks in an address would end the header early.
         f"WARC-Target-URI: {'%0A'.join((row['url'] or '').splitlines())}",
         f"WARC-Date: {row['date']}",
@@ -132,8 +134,9 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
     return records.mapInArrow(write, "path string, n_records long").checkpoint()
 
 
-def _read_records(source, chunk_bytes: int) -> Iterator[dict]:
+def _read_records(source, path: str, chunk_bytes: int) -> Iterator[dict]:
     """Stream one archive as chunk rows."""
+    record_no = -1
     while version := source.readline():
         if not version.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
@@ -145,8 +148,8 @@ def _read_records(source, chunk_bytes: int) -> Iterator[dict]:
         while (line := source.readline()) not in (b"\r\n", b""):
             left -= len(line)
         left -= len(line)
-        digest, number = hashlib.sha256(), 0
-        name = lambda field: fields[field].removeprefix("<urn:record:").removesuffix(">") if field in fields else None
+        digest, number, record_no = hashlib.sha256(), 0, record_no + 1
+        name = lambda field: fields.get(field, "").removeprefix("<urn:record:").removesuffix(">") or None
         while True:
             data = source.read(min(left, chunk_bytes))
             if left and not data:
@@ -154,8 +157,10 @@ def _read_records(source, chunk_bytes: int) -> Iterator[dict]:
             left -= len(data)
             digest.update(data)
             yield {
+                "path": path, "record_no": record_no,
                 "record_id": name("warc-record-id"), "chunk_no": number, "record_type": fields["warc-type"],
-                "refers_to": name("warc-refers-to"), "n_bytes": len(data), "sha256_so_far": digest.hexdigest(),
+                "refers_to": name("warc-refers-to"), "payload_digest": fields["warc-payload-digest"].removeprefix("sha256:"),
+                "n_bytes": len(data), "sha256_so_far": digest.hexdigest(),
                 "last": left == 0, "data": data,
             }
             number += 1
@@ -175,13 +180,13 @@ def read_archives(manifest: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
         fs, root = _open(folder)
 
         def packed(rows: list[dict]) -> pa.RecordBatch:
-            types = {"chunk_no": pa.int32(), "refers_to": pa.string()}
+            types = {"chunk_no": pa.int32(), "record_id": pa.string(), "refers_to": pa.string()}
             return pa.RecordBatch.from_pydict({n: pa.array([r[n] for r in rows], type=types.get(n)) for n in names})
 
         for path in (p for batch in batches for p in batch.column("path").to_pylist()):
             rows = []
             with fs.open_input_stream(f"{root}/{path}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as source:
-                for row in _read_records(source, chunk_bytes):
+                for row in _read_records(source, path, chunk_bytes):
                     rows.append(row)
                     if len(rows) == rows_at_a_time:
                         yield packed(rows)
@@ -197,14 +202,12 @@ def read_archives(manifest: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Write ``(page_id, url, html)`` rows as archives in ``folder``; returns the manifest."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    digests = pages.select(
-        F.col("page_id").alias("id"), F.octet_length(payload).cast("long").alias("size"), F.sha2(payload, 256).alias("sha256")
-    ).checkpoint()
-    revisits = record_types(digests).withColumnRenamed("id", "page_id")
+    summed = pages.select(
+        "page_id", "url", F.octet_length(payload).cast("long").alias("size"), F.sha2(payload, 256).alias("sha256"), payload.alias("payload")
+    )
     chunks = (
-        pages.select("page_id", "url", payload.alias("payload"))
-        .join(digests.withColumnRenamed("id", "page_id"), "page_id")
-        .join(revisits, "page_id", "left")
+        summed.join(shared_payloads(summed.withColumnRenamed("page_id", "id")), "sha256", "left")
+        .withColumn("refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first")))
         .select("page_id", "url", "sha256", "size", "refers_to", chunked(F.col("payload")).alias("chunks"))
         .select("*", F.size("chunks").alias("n_chunks"), F.posexplode("chunks").alias("chunk_no", "data"))
     )
@@ -216,23 +219,28 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     return write_archives(records, folder)
 
 
+def records_of(chunks: DataFrame) -> DataFrame:
+    """What each record in a chunked record table holds; a revisit's payload is that of the record it refers to."""
+    wholes = chunks.groupBy("path", "record_no").agg(
+        F.first("record_id").cast("long").alias("page_id"),
+        F.sum("n_bytes").alias("payload_bytes"),
+        F.max_by("sha256_so_far", "chunk_no").alias("read_digest"),
+        F.first("payload_digest").alias("named_digest"),
+        F.first("record_type").alias("record_type"),
+        F.first("refers_to").cast("long").alias("refers_to"),
+    ).checkpoint()
+    responses = wholes.where("refers_to IS NULL").withColumn("payload_digest", F.col("read_digest"))
+    held = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = wholes.where("refers_to IS NOT NULL").drop("payload_bytes").withColumnRenamed("named_digest", "payload_digest")
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return responses.select(columns).unionByName(revisits.join(held, ["refers_to", "payload_digest"]).select(columns))
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and report what each record holds."""
     folder = fresh_output_dir(spark, "warc")
     manifest = archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
-    wholes = read_archives(manifest, folder, with_data=False).groupBy("record_id").agg(
-        F.sum("n_bytes").alias("payload_bytes"),
-        F.max_by("sha256_so_far", "chunk_no").alias("payload_digest"),
-        F.first("record_type").alias("record_type"),
-        F.first("refers_to").alias("refers_to"),
-    ).checkpoint()
-    # A revisit's payload is that of the record it refers to.
-    held = wholes.select(F.col("record_id").alias("held_in"), "payload_bytes", "payload_digest")
-    named = wholes.select("record_id", "record_type", "refers_to", F.coalesce("refers_to", "record_id").alias("held_in"))
-    return named.join(held, "held_in").select(
-        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("refers_to").cast("long").alias("refers_to"),
-    )
+    return records_of(read_archives(manifest, folder, with_data=False))
 
 
 # The same result in DuckDB SQL.

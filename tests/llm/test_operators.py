@@ -81,6 +81,18 @@ def test_archives_match_sql_and_stream_large_payloads(spark, data_root, tmp_path
     assert {r["record_id"]: r["refers_to"] for r in chunks} == {"0": None, "1": None, "2": "0"}
 
 
+def test_each_page_row_gives_one_record(spark, tmp_path):
+    shared, other = "shared " * 30, "other " * 30
+    rows = [(1, shared), (2, shared), (3, other), (None, shared), (None, "short"), (3, "a second text of one id")] * 2
+    pages = spark.createDataFrame(rows, "page_id long, html string").withColumn("url", F.lit("a"))
+    con = duckdb.connect()
+    con.execute("CREATE TABLE pages (page_id BIGINT, html VARCHAR)")
+    con.executemany("INSERT INTO pages VALUES (?, ?)", rows)
+    out = f"file://{tmp_path}/archives"
+    found = warc_archive.records_of(warc_archive.read_archives(warc_archive.archive_pages(pages, out), out, with_data=False))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(con.execute(warc_archive.PAGE_RECORDS_SQL).fetchall(), key=str)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_similar_sets_are_linked(documents, texts, size, percent):
     sets = []
