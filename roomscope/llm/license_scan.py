@@ -41,15 +41,26 @@ PHRASES = {
 NOTICES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "licensed under the apache license version 2 0": "apache-2",
+    "licensed under the apache license 2 0": "apache-2",
+    "licensed under the apache license v2 0": "apache-2",
     "licensed under the creative commons attribution noncommercial license": "cc-by-nc",
+    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
+    "licensed under a creative commons attribution noncommercial 3 0 unported license": "cc-by-nc",
     "this work is licensed under the gnu general public license version 3": "gpl-3",
+    "you can redistribute it and or modify it under the terms of the gnu general public license"
+    " as published by the free software foundation either version 3 of the license": "gpl-3",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
 }
 
+# Words that tell a license from others with nearly the same notice. Where a
+# notice has them, they must be found as they stand.
+DECISIVE = ("apache", "license 2 0", "license v2 0", "version 2", "noncommercial", "gnu general", "version 3", "mozilla")
+
 # Words that may be put in or left out between two stretches of one notice.
 MAX_SHIFT = 3
-# Share of a notice's three-word runs that must be found.
+# Share of a notice's three-word runs that must be found. In a short notice, one
+# changed word may break more: all runs that hold it.
 MIN_COVERAGE = 0.7
 
 _GRAMS_SCHEMA = "row long, n_words long, grams array<long>"
@@ -72,15 +83,23 @@ def _document_grams(documents: DataFrame) -> DataFrame:
 
 
 def template_grams(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
-    """``(template, at, gram, n_grams)``: the hashed word runs of each template."""
+    """``(template, at, gram, n_grams, decides, decisive)``: the hashed word runs of each template.
+
+    ``decisive`` has a bit for each of the template's decisive phrases, and
+    ``decides`` those of the phrases that the run holds.
+    """
     words_of = WordHasher(NOT_ALPHANUMERIC)
     rows = []
     for template in templates:
         grams = shingles(words_of(template.encode()), GRAM_WORDS).view(np.int64).tolist()
         if not grams:
             raise ValueError(f"a template needs at least {GRAM_WORDS} words: {template!r}")
-        rows += [(template, at, gram, len(grams)) for at, gram in enumerate(grams)]
-    return spark.createDataFrame(rows, "template string, at int, gram long, n_grams int")
+        words = template.split()
+        runs = [f" {' '.join(words[at : at + GRAM_WORDS])} " for at in range(len(grams))]
+        decides = [sum(1 << bit for bit, phrase in enumerate(DECISIVE) if f" {phrase} " in run) for run in runs]
+        decisive = int(np.bitwise_or.reduce(decides))
+        rows += [(template, at, gram, len(grams), decides[at], decisive) for at, gram in enumerate(grams)]
+    return spark.createDataFrame(rows, "template string, at int, gram long, n_grams int, decides int, decisive int")
 
 
 def find_notices(
@@ -99,8 +118,8 @@ def find_notices(
     grams = _document_grams(documents).select("row", "doc_id", "n_words", F.posexplode_outer("grams").alias("pos", "gram"))
     hits = grams.join(templates, "gram", "left").where(F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
     document = ["row", "doc_id", "n_words"]
-    diagonals = hits.groupBy(*document, "template", "n_grams", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
-        F.count("at").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last")
+    diagonals = hits.groupBy(*document, "template", "n_grams", "decisive", (F.col("pos") - F.col("at")).alias("diagonal")).agg(
+        F.count("at").alias("votes"), F.min("pos").alias("first"), F.max("pos").alias("last"), F.bit_or("decides").alias("decides")
     )
     # Neighbouring diagonals of one template belong together when their
     # matches also follow each other closely in the text.
@@ -111,16 +130,19 @@ def find_notices(
     )
     merged = diagonals.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_place))
     exact = F.col("votes") == F.col("n_grams")
-    spans = merged.groupBy(*document, "template", "n_grams", "span").agg(
+    spans = merged.groupBy(*document, "template", "n_grams", "decisive", "span").agg(
         F.sum("votes").alias("votes"),
         F.min("first").alias("first_word"),
         F.max("last").alias("last_word"),
+        F.bit_or("decides").alias("decides"),
         F.collect_list(F.when(exact, F.col("diagonal"))).alias("places"),
     )
     label_of = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
     coverage = F.least(F.lit(1.0), F.col("votes") / F.col("n_grams"))
     is_phrase = F.col("template").isin(*phrases)
-    enough = F.when(is_phrase, F.size("places") > 0).otherwise(coverage >= MIN_COVERAGE)
+    enough = F.when(is_phrase, F.size("places") > 0).otherwise(
+        (F.col("votes") >= F.least(MIN_COVERAGE * F.col("n_grams"), F.col("n_grams") - GRAM_WORDS)) & (F.col("decides") == F.col("decisive"))
+    )
     kept = F.col("template").isNotNull() & enough
     span = F.struct(
         "template", label_of[F.col("template")].alias("label"), is_phrase.alias("exact"), "first_word", "last_word",

@@ -244,3 +244,26 @@ def test_license_notices(spark):
     assert sorted(p for s in spans[0] for p in s["places"]) == [1, 5, 8]
     assert [spans[1], spans[2]] == [[], []]
     assert [s["label"] for s in spans[3]] == ["mit"] and not spans[3][0]["exact"]
+
+
+def test_usual_license_headers_and_their_neighbours(spark):
+    gpl = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+        " as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        gpl.format("", 3): ["gpl-3"],
+        gpl.format("", 2): [],
+        gpl.format("Lesser ", 3): [],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["cc-by-nc"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": [],
+        "Licensed under the Creative Commons Attribution License": [],
+        "Licensed under the Apache Software License, Version 2.0": ["apache-2"],
+        "Licensed under the Apache Licence, Version 2.0": ["apache-2"],
+        "Licensed under the Apache License 2.0": ["apache-2"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "Licensed under the Example License, Version 2.0": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: sorted({s["label"] for s in r["spans"]}) for r in license_scan.find_notices(rows).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
