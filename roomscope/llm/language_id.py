@@ -171,25 +171,24 @@ def in_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose text has a letter, with the predicted language where ``lang`` is null.
 
     ``lang`` stays null if the model knows no language. All else stays as it is.
+    Only documents without a language are sent to Python.
     """
+    lettered = documents.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return lettered
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def work(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_A_TIME):
                 part = batch.slice(at, TEXTS_AT_A_TIME)
-                part = part.filter(pa.array(has_letters(part.column("text").to_pylist())))
-                langs = part.column("lang").to_pylist()
-                unknown = [i for i, lang in enumerate(langs) if lang is None]
-                if unknown and shared.value.languages:
-                    texts = part.column("text").take(pa.array(unknown)).to_pylist()
-                    for i, name in zip(unknown, shared.value.predict(texts)[0], strict=True):
-                        langs[i] = name
-                    at = part.schema.get_field_index("lang")
-                    part = part.set_column(at, part.schema.field(at), pa.array(langs, type=part.schema.field(at).type))
-                yield part
-
-    return documents.mapInArrow(work, documents.schema)
+                names = shared.value.predict(part.column("text").to_pylist())[0]
+                place = part.schema.get_field_index("lang")
+                field = part.schema.field(place)
+                yield part.set_column(place, field, pa.array(names, type=field.type))
+
+    unnamed = lettered.where("lang IS NULL").mapInArrow(work, documents.schema)
+    return lettered.where("lang IS NOT NULL").unionByName(unnamed)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomscope.llm.components import connected_components
 from roomscope.llm.hashing import WHITESPACE, WordHasher, mix, shingles
 from roomscope.llm.tables import Workspace, in_small_batches, lists, read_corpus_table
+from roomscope.operators.components import connected_components
 
 # A set's key is looked up in this many lists' time; longer lists of single
 # parts lead to about this many times the comparisons of part subsets.

@@ -22,6 +22,7 @@ import os
 import re
 from bisect import bisect_right
 from collections.abc import Generator, Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,14 @@ _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _PUNCTUATION = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'  # ASCII, without the apostrophe
 
 
+def _stays_alphanumeric(char: str) -> bool:
+    """Whether a tokenizer still sees letters and digits only once it has normalised ``char``.
+
+    Some letters turn into two characters, the second of which counts as punctuation.
+    """
+    return char.isalnum() and (char.isascii() or normalize("NFC", char).lower().isalnum())
+
+
 class WordTable(dict):
     """Token ids (little-endian bytes) of text between white space, kept for reuse.
 
@@ -52,7 +61,8 @@ class WordTable(dict):
     apostrophe: then the ids of a word's parts can be put together.
     """
 
-    MAX_WORDS = 1_500_000
+    # Words seen first are the most frequent ones, so they are kept when the table is full.
+    MAX_WORDS = 800_000
     MAX_LENGTH = 64
 
     def __init__(self, tokenizer):
@@ -60,15 +70,13 @@ class WordTable(dict):
 
     def __missing__(self, word: str) -> bytes:
         body = word.rstrip(_PUNCTUATION)
-        if len(body) < len(word) and body and body[-1].isalnum():
+        if len(body) < len(word) and body and _stays_alphanumeric(body[-1]):
             ids = self[body] + self[word[len(body) :]]
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]
         else:
             ids = np.array(self._encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= self.MAX_LENGTH:
-            if len(self) >= self.MAX_WORDS:
-                self.clear()
+        if len(word) <= self.MAX_LENGTH and len(self) < self.MAX_WORDS:
             self[word] = ids
         return ids
 

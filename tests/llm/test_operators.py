@@ -13,7 +13,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomscope.llm import (
-    components,
     exact_dedup,
     language_id,
     license_scan,
@@ -120,10 +119,15 @@ def test_near_copies_are_linked_when_every_row_is_repeated(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in found) == sorted((i, i // 2 * 2) for i, _ in rows * 2)
 
 
-def test_components_of_a_long_path(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91)], "a long, b long")
-    found = {r["node"]: r["component"] for r in components.connected_components(edges).collect()}
-    assert found == {i: 0 for i in range(41)} | {90: 90, 91: 90}
+def test_chain_of_revisions_is_one_group(spark):
+    chance = random.Random(9)
+    words = [f"w{chance.randrange(10**6)}" for _ in range(300)]
+    rows = []
+    for i in range(50):  # each version changes a little; the last has nothing in common with the first
+        rows.append((i + 7, " ".join(words)))
+        words[6 * i : 6 * i + 6] = [f"v{i}_{j}" for j in range(6)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r["component_id"] for r in found} == {7} and len(found) == 50
 
 
 def test_repeated_bytes_are_cut(documents, texts):
@@ -203,7 +207,7 @@ def test_word_table_gives_the_tokenizers_ids(texts):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     table = packing.WordTable(tokenizer)
-    for text in [*texts, "It's (NOT) 12,5% — l'été; Σίσυφος's!! a\x1cb　c", "...'s--x'"]:
+    for text in [*texts, "It's (NOT) 12,5% — l'été; Σίσυφος's!! a\x1cb　c", "...'s--x'", "EVİ. evi\u0307. \u0958! \uFB1D,"]:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(table.ids(text), dtype="<u4").tolist() == ids
 
