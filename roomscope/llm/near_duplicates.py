@@ -298,19 +298,24 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     is its own component.
     """
     space = Workspace(documents.sparkSession, "near-duplicates")
-    signed = space.keep(_signed(documents, words, percent).withColumn("row", F.monotonically_increasing_id()), "signed")
+    with_keys = space.keep(_signed(documents, words, percent).withColumn("row", F.monotonically_increasing_id()), "with-keys")
     signs = ["sign_a", "sign_b", "n_shingles"]
-    firsts = signed.where("n_shingles > 0").groupBy(*signs).agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row"))
+    firsts = with_keys.where("n_shingles > 0").groupBy(*signs).agg(F.min("doc_id").alias("first"), F.min_by("row", "doc_id").alias("row"))
     firsts = space.keep(firsts, "firsts")
     # Of equal sets only the first is entered, and only once if its row is repeated:
     # lists of members are told apart by sums in which a member that occurs twice cancels.
-    entered = signed.join(firsts.select("row"), "row", "left_semi")
-    postings = entered.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("keys").alias("component"))
+    entered = with_keys.join(firsts.select("row"), "row", "left_semi")
+    postings = entered.select(F.col("doc_id").alias("node"), F.explode("keys").alias("component"))
     keys_met = postings.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
     met = space.keep(postings.join(space.keep(keys_met, "keys-met"), "component"), "met")
-    different = space.keep(met.join(_different_lists(met), "component", "left_semi"), "different")
-    possible = space.keep(_possible_links(space, entered, different, percent), "possible")
+    signed = space.keep(with_keys.drop("keys"), "signed")
+    space.drop("with-keys", "keys-met")  # by far the largest
     sizes = firsts.select(F.col("first").alias("node"), "n_shingles")
+    different = met.join(_different_lists(met), "component", "left_semi").join(sizes, "node")
+    different = space.keep(different, "different")
+    space.drop("met")
+    entered = signed.join(firsts.select("row"), "row", "left_semi")
+    possible = space.keep(_possible_links(space, entered, different, percent), "possible")
     candidates = space.keep(connected_components(possible).join(sizes, "node"), "candidates")
     links = _exact_links(space, documents, candidates, words, percent)
     linked = connected_components(space.keep(links, "links")).withColumnRenamed("node", "first")

@@ -32,6 +32,12 @@ class Workspace:
         table.write.parquet(f"{self._folder}/{name}")
         return self._spark.read.parquet(f"{self._folder}/{name}")
 
+    def drop(self, *names: str) -> None:
+        """Remove tables of this run that no later one is made from."""
+        for name in names:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 # Python works on so many rows at a time, which bounds the memory of a task
 # by a few long texts instead of by Arrow's default batch of 10,000 rows.
