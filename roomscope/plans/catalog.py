@@ -23,8 +23,10 @@ from roomscope.operators import (
     keywords,
     market,
     neighborhoods,
+    places,
     profile,
     recommend,
+    relisted,
     scrapes,
 )
 from roomscope.plans import jobs
@@ -44,6 +46,7 @@ ALL_LISTINGS_K = 10
 ALL_NEIGHBORHOODS_K = 100
 TERM = "quiet"
 SAMPLE_FRACTION, SAMPLE_SEED = 1.0, 7
+HOME_KM, HOME_SHARE = 0.2, 0.8  # listings of one home: within 200 m, four fifths of their words in common
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -723,3 +726,20 @@ LISTING_PROFILE_JOB_SQL = profile.LISTING_PROFILE_SQL
 
 def price_estimate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.price_estimate_job(_t(spark, data_dir, "listings"), _job_output(spark, "price_estimate"))
+
+
+# Listings by where they lie ---------------------------------------------------
+
+def fill_neighborhoods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("listings", "neighborhood_map")]
+    return _reported_distance(jobs.fill_neighborhoods_job(*tables, _job_output(spark, "fill_neighborhoods")))
+
+
+FILL_NEIGHBORHOODS_JOB_SQL = places.FILLED_NEIGHBORHOODS_SQL
+
+
+def relisted_homes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.relisted_homes_job(_t(spark, data_dir, "listing_lines"), _job_output(spark, "relisted_homes"), HOME_KM, HOME_SHARE)
+
+
+RELISTED_HOMES_JOB_SQL = _fill(relisted.RELISTED_HOMES_SQL, km=HOME_KM, share=HOME_SHARE)

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.operators import cleaning, keywords, market, neighborhoods, pricing, profile, recommend, scrapes
+from roomscope.operators import cleaning, keywords, market, neighborhoods, places, pricing, profile, recommend, relisted, scrapes
 from roomscope.session import written_out
 from roomscope.sources.listing_lines import parse_listing_lines
 from roomscope.sources.writers import write_ranked_tsv, write_report_csv, write_tuple_text
@@ -187,3 +187,24 @@ def price_estimate_job(listings: DataFrame, output_path: str) -> DataFrame:
     estimates = _table(pricing.estimate_prices(priced, model), f"{output_path}/estimates")
     _table(pricing.estimate_error(estimates), f"{output_path}/error")
     return estimates
+
+
+def fill_neighborhoods_job(listings: DataFrame, neighborhood_map: DataFrame, output_path: str) -> DataFrame:
+    """Name listings without a neighborhood after the nearest named one, and write the completed map.
+
+    ``map`` holds all rows with a name as given, plus the names found;
+    ``filled`` says for each of these where the name comes from.
+    """
+    names = cleaning.clean_neighborhood_map(neighborhood_map)
+    filled = _table(places.filled_neighborhoods(cleaning.clean_listings(listings), names), f"{output_path}/filled")
+    found = filled.where("neighborhood IS NOT NULL").select(F.col("id").alias("listing_id"), "neighborhood")
+    _table(names.where("neighborhood <> ''").unionByName(found), f"{output_path}/map")
+    return filled
+
+
+def relisted_homes_job(listing_lines: DataFrame, output_path: str, km=0.2, share=0.8) -> DataFrame:
+    """Write the listings that advertise a home with other listings, grouped by home."""
+    km, share = _as_number(km, "km"), _as_number(share, "share")
+    if not 0 < share <= 1:
+        raise ValueError(f"share must be above 0 and at most 1, got {share}")
+    return _table(relisted.relisted_homes(parse_listing_lines(listing_lines), km, share), output_path)
