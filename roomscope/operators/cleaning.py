@@ -7,7 +7,7 @@ and Parquet column pruning reaches the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomscope import checksql as q
@@ -74,13 +74,17 @@ def coerce_numeric(df: DataFrame, types: dict[str, str], sentinel: float | None
     return df.select(*cols)
 
 
+def valid_day(name: str) -> Column:
+    """An ISO date as a date, NULL for any other text."""
+    # The pattern fixes the shape; the cast rejects impossible days such as 2017-02-30.
+    return F.when(F.col(name).rlike(ISO_DATE_PATTERN), F.col(name).try_cast("date"))
+
+
 def clean_calendar(calendar: DataFrame) -> DataFrame:
     """Typed calendar rows: the day as a date, availability as a flag, price as a number."""
-    # The pattern fixes the shape; the cast rejects impossible days such as 2017-02-30.
-    day = F.when(F.col("date").rlike(ISO_DATE_PATTERN), F.col("date").try_cast("date"))
     return calendar.select(
         "listing_id",
-        day.alias("day"),
+        valid_day("date").alias("day"),
         F.col("available").eqNullSafe("t").alias("available"),
         parse_price("price").alias("price"),
     )

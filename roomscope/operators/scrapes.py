@@ -45,10 +45,12 @@ def scrape_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
 def merged_listings(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Each listing as the later scrape has it, or as the earlier one does where it is gone.
 
-    Merging the same scrape again changes nothing.
+    Merging the same scrape again changes nothing. Columns that only the earlier
+    table has, such as review rates, are kept for the next run.
     """
     rows = [F.when(F.col("new.id").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in COMPARED_FIELDS]
-    return _both(earlier, later).select(F.coalesce("new.id", "old.id").alias("id"), *rows)
+    kept = [F.col(f"old.{c}").alias(c) for c in earlier.columns if c not in later.columns]
+    return _both(earlier, later).select(F.coalesce("new.id", "old.id").alias("id"), *rows, *kept)
 
 
 def _sql_differs(name: str) -> str:

@@ -31,6 +31,7 @@ from roomscope.operators import (
 )
 from roomscope.plans import jobs
 from roomscope.session import dealt_anew, fresh_output_dir
+from roomscope.sources import exports
 from roomscope.sources import listing_lines as lines_src
 from roomscope.sources.tables import read_table, stream_table
 from roomscope.sources.writers import read_ranked_tsv, read_report_csv
@@ -743,3 +744,11 @@ def relisted_homes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RELISTED_HOMES_JOB_SQL = _fill(relisted.RELISTED_HOMES_SQL, km=HOME_KM, share=HOME_SHARE)
+
+
+def import_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("listing_lines", "calendar_days", "neighborhood_map")]
+    return jobs.import_exports_job(*tables, _job_output(spark, "import_exports"))
+
+
+IMPORT_EXPORTS_JOB_SQL = exports.IMPORT_EXPORTS_SQL

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roomscope.operators import cleaning, keywords, market, neighborhoods, places, pricing, profile, recommend, relisted, scrapes
 from roomscope.session import written_out
+from roomscope.sources import exports
 from roomscope.sources.listing_lines import parse_listing_lines
 from roomscope.sources.writers import write_ranked_tsv, write_report_csv, write_tuple_text
 
@@ -65,6 +66,11 @@ def validate_alternative_args(listing_id, date, pct, km, top_n) -> tuple[int, st
     return _as_int(listing_id, "listing_id"), _as_iso_date(date, "date"), _as_number(pct, "pct"), _as_number(km, "km"), top
 
 
+def _listings(table: DataFrame) -> DataFrame:
+    """Typed listings of an import as they are, or parsed from the lines of an export."""
+    return table if "id" in table.columns else parse_listing_lines(table)
+
+
 def _ranked_alternatives():
     return [F.desc("common_amenities"), F.asc("id")]
 
@@ -78,7 +84,7 @@ def alternative_listings_job(
 ) -> DataFrame:
     """Rank the alternatives to one listing on a date and write them as TSV."""
     listing_id, date, pct, km, top_n = validate_alternative_args(listing_id, date, pct, km, top_n)
-    listings = parse_listing_lines(listing_lines)
+    listings = _listings(listing_lines)
     result = recommend.alternative_listings(listings, calendar_days, listing_id, date, pct, km, top_n)
     write_ranked_tsv(result, output_path, _ranked_alternatives(), single_file=True)
     return result
@@ -87,7 +93,7 @@ def alternative_listings_job(
 def listing_keywords_job(listing_lines: DataFrame, listing_id, output_path: str, k: int = 100) -> DataFrame:
     """Score one listing's terms by TF-IDF against all listings; write the best ``k``."""
     listing_id = _as_int(listing_id, "listing_id")
-    docs = keywords.documents(parse_listing_lines(listing_lines))
+    docs = keywords.documents(_listings(listing_lines))
     result = keywords.listing_keywords(docs, listing_id, _as_int(k, "k"))
     write_ranked_tsv(result, output_path, _ranked_terms(), single_file=True)
     return result
@@ -103,7 +109,7 @@ def neighborhood_vocabulary_job(
     listing_lines: DataFrame, neighborhood_map: DataFrame, output_path: str, keep: bool = False
 ) -> DataFrame:
     """Write every neighborhood's sorted vocabulary as ``(name,[t1, t2, ...])`` lines."""
-    docs = keywords.documents(parse_listing_lines(listing_lines))
+    docs = keywords.documents(_listings(listing_lines))
     result = neighborhoods.neighborhood_vocabulary(docs, cleaning.clean_neighborhood_map(neighborhood_map))
     result = _kept(result, keep)
     write_tuple_text(result, output_path, ["neighborhood"])
@@ -114,7 +120,7 @@ def neighborhood_keywords_job(
     listing_lines: DataFrame, neighborhood_map: DataFrame, name: str, output_path: str, k: int = 100
 ) -> DataFrame:
     """Score one neighborhood's terms by TF-IDF across neighborhoods; write the best ``k``."""
-    docs = keywords.documents(parse_listing_lines(listing_lines))
+    docs = keywords.documents(_listings(listing_lines))
     nmap = cleaning.clean_neighborhood_map(neighborhood_map)
     result = neighborhoods.neighborhood_keywords(docs, nmap, name, _as_int(k, "k"))
     write_ranked_tsv(result, output_path, _ranked_terms(), single_file=True)
@@ -208,3 +214,13 @@ def relisted_homes_job(listing_lines: DataFrame, output_path: str, km=0.2, share
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, got {share}")
     return _table(relisted.relisted_homes(parse_listing_lines(listing_lines), km, share), output_path)
+
+
+def import_exports_job(listing_lines: DataFrame, calendar_days: DataFrame, neighborhood_map: DataFrame, output_path: str) -> DataFrame:
+    """Write the tables as raw text exports, import them again and return what became of every line.
+
+    The recommender and keyword jobs take the tables ``listings``, ``calendar``
+    and ``neighborhoods`` under ``tables`` in place of those of an export.
+    """
+    exports.write_exports(listing_lines, calendar_days, neighborhood_map, f"{output_path}/text")
+    return exports.import_exports(listing_lines.sparkSession, f"{output_path}/text", f"{output_path}/tables")

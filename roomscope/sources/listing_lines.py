@@ -80,6 +80,14 @@ def quarantined_listing_lines(lines: DataFrame) -> DataFrame:
     return typed.where(F.col("id").isNull() & ~F.col("is_header")).select("line_no", "line")
 
 
+def count_listing_lines(lines: DataFrame) -> DataFrame:
+    """One row: all lines, header lines, and lines that are set aside."""
+    rejected = F.col("id").isNull() & ~F.col("is_header")
+    return _typed(lines).agg(
+        F.count("*").alias("n_lines"), F.count_if("is_header").alias("n_headers"), F.count_if(rejected).alias("n_rejected")
+    )
+
+
 def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """Typed listings from the positional export, one row per id.
 

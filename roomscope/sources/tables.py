@@ -7,7 +7,7 @@ lets the Parquet reader prune columns and push filters down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -80,21 +80,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files as ``(line_no, line)`` with 1-based numbers in file order.
 
-    Files are ordered by path and lines by their position in the file. The
-    position comes from the split's start offset and the row's order within
-    its split, and dense numbers from a distributed global rank, so no step
-    gathers the lines in one task. Requires ``spark.checkpoint.dir``.
+    Files are ordered by path and lines by their position in the file. A line's
+    number is its place in its split plus the lines of all splits before, so
+    counting takes one more pass over the files, but no sort.
     """
-    from roomscope.operators.ranking import with_global_rank
-
+    block = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
+        *[c.alias(name) for name, c in block.items()], F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")
     )
-    ranked = with_global_rank(raw, [F.col("_file"), F.col("_start"), F.col("_seq")], "line_no")
-    return ranked.select("line_no", "line")
+    # One row for each split of the files.
+    splits = raw.groupBy(*block).agg(F.count("*").alias("n"), F.min("_seq").alias("first"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = splits.select(*block, (before - F.col("first") + 1).alias("_offset"))
+    return raw.join(F.broadcast(offsets), list(block)).select((F.col("_seq") + F.col("_offset")).alias("line_no"), "line")
 
 
 def read_calendar_tsv(spark: SparkSession, path: str) -> DataFrame:

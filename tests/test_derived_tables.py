@@ -30,6 +30,16 @@ def test_merging_a_scrape_again_changes_nothing(spark):
     assert {r["id"]: r["price"] for r in once.collect()} == {1: 90.0, 2: None, 3: 90.0, 4: 90.0}
 
 
+def test_a_scrape_can_be_applied_to_its_own_merged_listings(spark, data_root, scratch):
+    tables = [read_table(spark, os.path.join(data_root, "sf0.001"), name) for name in ("listings", "listing_lines")]
+    jobs.scrape_changes_job(*tables, f"{scratch}/1")
+    merged = spark.read.parquet(f"{scratch}/1/listings")
+    changes = jobs.scrape_changes_job(merged, tables[1], f"{scratch}/2")
+    assert {r["status"] for r in changes.collect()} == {"unchanged", "gone"}
+    again = spark.read.parquet(f"{scratch}/2/listings").select(merged.columns)
+    assert merged.exceptAll(again).isEmpty() and again.exceptAll(merged).isEmpty()
+
+
 def test_price_estimates_beat_the_median(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     rows = catalog.price_estimate_job(spark, folder).collect()
