@@ -20,6 +20,7 @@ from roomscope.operators import (
     availability,
     cardinality,
     cleaning,
+    costays,
     keywords,
     market,
     neighborhoods,
@@ -47,6 +48,7 @@ ALL_LISTINGS_K = 10
 ALL_NEIGHBORHOODS_K = 100
 TERM = "quiet"
 SAMPLE_FRACTION, SAMPLE_SEED = 1.0, 7
+ALSO_K, ALSO_MIN_GUESTS = 10, 2
 HOME_KM, HOME_SHARE = 0.2, 0.8  # listings of one home: within 200 m, four fifths of their words in common
 
 
@@ -752,3 +754,18 @@ def import_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IMPORT_EXPORTS_JOB_SQL = exports.IMPORT_EXPORTS_SQL
+
+
+# Guests and prices ------------------------------------------------------------
+
+def also_stayed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("listings", "reviews")]
+    return jobs.also_stayed_job(*tables, _job_output(spark, "also_stayed"), ALSO_K, ALSO_MIN_GUESTS)
+
+
+ALSO_STAYED_JOB_SQL = _fill(costays.ALSO_STAYED_SQL, k=ALSO_K, min_guests=ALSO_MIN_GUESTS)
+
+
+def price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [_t(spark, data_dir, name) for name in ("listings", "calendar_days")]
+    return jobs.price_quantiles_job(*tables, _job_output(spark, "price_quantiles"))

@@ -14,7 +14,20 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomscope.operators import cleaning, keywords, market, neighborhoods, places, pricing, profile, recommend, relisted, scrapes
+from roomscope.operators import (
+    cleaning,
+    costays,
+    keywords,
+    market,
+    neighborhoods,
+    places,
+    price_spread,
+    pricing,
+    profile,
+    recommend,
+    relisted,
+    scrapes,
+)
 from roomscope.session import written_out
 from roomscope.sources import exports
 from roomscope.sources.listing_lines import parse_listing_lines
@@ -224,3 +237,23 @@ def import_exports_job(listing_lines: DataFrame, calendar_days: DataFrame, neigh
     """
     exports.write_exports(listing_lines, calendar_days, neighborhood_map, f"{output_path}/text")
     return exports.import_exports(listing_lines.sparkSession, f"{output_path}/text", f"{output_path}/tables")
+
+
+def also_stayed_job(listings: DataFrame, reviews: DataFrame, output_path: str, k=10, min_guests=2) -> DataFrame:
+    """Write, for every listing, the listings that its guests also stayed at."""
+    k, min_guests = _as_int(k, "k"), _as_int(min_guests, "min_guests")
+    return _table(costays.also_stayed(cleaning.clean_listings(listings), reviews, k, min_guests), output_path)
+
+
+def price_quantiles_job(listings: DataFrame, calendar_days: DataFrame, output_path: str) -> DataFrame:
+    """Save a summary of asking prices per city and month, and write the quantiles of all saved months.
+
+    Months in ``calendar_days`` replace their saved summaries; other saved months
+    stay and are not computed again.
+    """
+    prices = price_spread.asking_prices(cleaning.clean_listings(listings), calendar_days)
+    new, saved = price_spread.summaries(prices), f"{output_path}/summaries"
+    new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(saved)
+    # Declared, as Spark would else read the months of the folder names as dates.
+    summaries = new.sparkSession.read.schema(new.schema).parquet(saved)
+    return _table(price_spread.price_quantiles(summaries), f"{output_path}/quantiles")
