@@ -29,6 +29,7 @@ from roomscope.operators import (
     recommend,
     relisted,
     scrapes,
+    search,
 )
 from roomscope.plans import jobs
 from roomscope.session import dealt_anew, fresh_output_dir
@@ -48,6 +49,7 @@ ALL_LISTINGS_K = 10
 ALL_NEIGHBORHOODS_K = 100
 TERM = "quiet"
 SAMPLE_FRACTION, SAMPLE_SEED = 1.0, 7
+SEARCH, SEARCH_K = 'home "the subway"', 100
 ALSO_K, ALSO_MIN_GUESTS = 10, 2
 HOME_KM, HOME_SHARE = 0.2, 0.8  # listings of one home: within 200 m, four fifths of their words in common
 
@@ -123,7 +125,7 @@ DROP_HEADER_LINES_SQL = cleaning.DROP_HEADER_LINES_SQL
 
 
 def parse_listing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _parsed(spark, data_dir)
+    return jobs.parse_listing_lines_job(_t(spark, data_dir, "listing_lines"), _job_output(spark, "parse_listing_lines"))
 
 
 PARSE_LISTING_LINES_SQL = cleaning.PARSE_LISTING_LINES_SQL
@@ -769,3 +771,10 @@ ALSO_STAYED_JOB_SQL = _fill(costays.ALSO_STAYED_SQL, k=ALSO_K, min_guests=ALSO_M
 def price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = [_t(spark, data_dir, name) for name in ("listings", "calendar_days")]
     return jobs.price_quantiles_job(*tables, _job_output(spark, "price_quantiles"))
+
+
+def search_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.search_listings_job(_t(spark, data_dir, "listings"), SEARCH, _job_output(spark, "search_listings"), SEARCH_K)
+
+
+SEARCH_LISTINGS_JOB_SQL = _fill(search.search_sql(["home", "the", "subway"], [["the", "subway"]]), k=SEARCH_K)

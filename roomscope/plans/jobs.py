@@ -27,10 +27,11 @@ from roomscope.operators import (
     recommend,
     relisted,
     scrapes,
+    search,
 )
 from roomscope.session import written_out
 from roomscope.sources import exports
-from roomscope.sources.listing_lines import parse_listing_lines
+from roomscope.sources.listing_lines import parse_listing_lines, quarantined_listing_lines
 from roomscope.sources.writers import write_ranked_tsv, write_report_csv, write_tuple_text
 
 _INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
@@ -184,6 +185,12 @@ def _table(result: DataFrame, path: str) -> DataFrame:
     return result.sparkSession.read.schema(result.schema).parquet(path)
 
 
+def parse_listing_lines_job(listing_lines: DataFrame, output_path: str) -> DataFrame:
+    """The typed listings of an export; lines without an integer id are written to ``rejected`` with their number."""
+    quarantined_listing_lines(listing_lines).write.mode("overwrite").parquet(f"{output_path}/rejected")
+    return parse_listing_lines(listing_lines)
+
+
 def scrape_changes_job(listings: DataFrame, listing_lines: DataFrame, output_path: str) -> DataFrame:
     """Write the listings brought up to date with a later scrape, and return what changed."""
     earlier, later = cleaning.clean_listings(listings), parse_listing_lines(listing_lines)
@@ -257,3 +264,14 @@ def price_quantiles_job(listings: DataFrame, calendar_days: DataFrame, output_pa
     # Declared, as Spark would else read the months of the folder names as dates.
     summaries = new.sparkSession.read.schema(new.schema).parquet(saved)
     return _table(price_spread.price_quantiles(summaries), f"{output_path}/quantiles")
+
+
+def search_listings_job(listings: DataFrame, query: str, output_path: str, k=100) -> DataFrame:
+    """Save a word index of all descriptions under ``index`` and answer a first search from it.
+
+    Later searches need only the index: ``search.search(spark, index, query)``.
+    """
+    k, spark = _as_int(k, "k"), listings.sparkSession
+    search.parse_query(spark, query)  # fails before anything is written
+    search.save_index(cleaning.clean_listings(listings), f"{output_path}/index")
+    return _table(search.search(spark, f"{output_path}/index", query, k), f"{output_path}/found")
