@@ -2,14 +2,16 @@
 
 Totals are never recounted. Every batch of changes holds inserted documents,
 deleted ones and ones whose count was revised; each is a signed number of
-documents and tokens. A batch is summed up per group and committed as a
-folder of its own under the name of the batch. Writing a batch again replaces
-its folder, so a repeated delivery changes nothing. The totals are the sum
-of all committed batches.
+documents and tokens. A batch is summed up per group, written aside and then
+committed by renaming its folder to the name of the batch. So readers see a
+batch whole or not at all, a commit that breaks off leaves the totals as they were,
+and a repeated delivery changes nothing. The totals are the sum of all
+committed batches. One writer commits at a time.
 
 Defined results: a null source, language or text count is a group of its own
 or 0 tokens; a batch without changes commits nothing but its name; groups
-whose documents have all been deleted drop out of the totals.
+whose documents have all been deleted drop out of the totals, which have no rows
+before the first commit.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -79,15 +82,29 @@ class TokenRollup:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder.rstrip("/")
 
+    def _path(self, name: str):
+        """A path in the rollup's folder and the file system that holds it."""
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        return path, path.getFileSystem(self._spark._jsc.hadoopConfiguration())
+
     def commit(self, batch_id: str, changes: DataFrame) -> None:
         """Apply a batch of changes once, however often it is delivered."""
         if not re.fullmatch(r"[\w.-]+", batch_id):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-' only: {batch_id!r}")
+        committed, files = self._path(f"batch={batch_id}")
+        if files.exists(committed):
+            return
+        aside = f"_unfinished-{uuid.uuid4().hex}"
         summed = changes.groupBy(*GROUP).agg(F.sum("docs").alias("n_docs"), F.sum("tokens").alias("n_tokens"))
-        summed.write.mode("overwrite").parquet(f"{self._folder}/batch={batch_id}")
+        summed.write.parquet(f"{self._folder}/{aside}")
+        if not files.rename(self._path(aside)[0], committed):
+            raise RuntimeError(f"batch {batch_id} could not be committed")
 
     def totals(self) -> DataFrame:
         """``(source, lang, tokenizer, n_docs, n_tokens)`` over all committed batches."""
+        every, files = self._path("batch=*")
+        if not files.globStatus(every):
+            return self._spark.createDataFrame([], TOTALS_SCHEMA)
         batches = self._spark.read.schema(TOTALS_SCHEMA).parquet(f"{self._folder}/batch=*")
         summed = batches.groupBy(*GROUP).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
         return summed.where("n_docs <> 0 OR n_tokens <> 0")

@@ -238,6 +238,21 @@ def test_rollup_takes_each_batch_once(spark, tmp_path):
     assert sorted(map(tuple, rollup.totals().collect())) == [("a", "en", "v1", 1, 5), ("a", "en", "v2", 1, 7)]
 
 
+def test_rollup_without_commits_and_after_one_that_broke_off(spark, tmp_path):
+    rollup = token_rollup.TokenRollup(spark, str(tmp_path / "rollup"))
+    assert rollup.totals().collect() == []
+    counts = spark.createDataFrame([("a", "en", "v1", 10)], "source string, lang string, tokenizer string, n_tokens long")
+    broken = counts.withColumn("n_tokens", F.raise_error(F.lit("stopped")).cast("long"))
+    with pytest.raises(Exception, match="stopped"):
+        rollup.commit("load", token_rollup.inserts(broken))
+    assert rollup.totals().collect() == []
+    rollup.commit("load", token_rollup.inserts(counts))
+    with pytest.raises(Exception, match="stopped"):
+        rollup.commit("more", token_rollup.inserts(broken))
+    rollup.commit("load", token_rollup.inserts(broken))  # delivered before
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 1, 10)]
+
+
 def test_license_notices(spark):
     texts = [
         "Released UNDER the MIT-License. cc by nc cc by nc", None, "under the license",
