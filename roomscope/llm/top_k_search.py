@@ -71,12 +71,20 @@ class _Postings:
         order = np.argsort(dims, kind="stable")
         self._rows, self._values = rows[order], values[order]
         self._cuts = np.searchsorted(dims[order], np.arange(dims.max(initial=-1) + 2))
+        # Postings of most items are faster to add as a whole column with zeros between them.
+        self._columns: dict[int, np.ndarray] = {}
+        for dim in np.flatnonzero(2 * np.diff(self._cuts) > len(self.ids)).tolist():
+            postings = slice(self._cuts[dim], self._cuts[dim + 1])
+            self._columns[dim] = np.zeros(len(self.ids), dtype=np.int64)
+            self._columns[dim][self._rows[postings]] = self._values[postings]
 
     def scores(self, dims: np.ndarray, values: np.ndarray) -> np.ndarray:
         exact = len(values) * self.largest * float(np.abs(values).max(initial=0)) < 2**53
         out = np.zeros(len(self.ids), dtype=np.float64 if exact else np.int64)
         for dim, weight in zip(dims.tolist(), values.tolist(), strict=True):
-            if dim + 1 < len(self._cuts):
+            if dim in self._columns:
+                out += self._columns[dim] * weight
+            elif dim + 1 < len(self._cuts):
                 postings = slice(self._cuts[dim], self._cuts[dim + 1])
                 # An item appears once in a dimension's postings, so no update is lost.
                 out[self._rows[postings]] += self._values[postings] * weight
@@ -130,7 +138,8 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     item_blocks, n_item_blocks = _packed(items.where("weights IS NOT NULL"), ITEMS_PER_BLOCK, "item")
     visits = query_blocks.withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))))
     tasks = n_query_blocks * n_item_blocks
-    pairs = visits.join(item_blocks, "item_block").repartition(min(tasks, 10_000), "item_block", "query_block")
+    # Sizes are guessed from few columns, but a visit carries a whole block: broadcasting them would fill the driver.
+    pairs = visits.hint("merge").join(item_blocks, "item_block").repartition(min(tasks, 10_000), "item_block", "query_block")
     found = pairs.mapInPandas(_searcher(k), _MATCH_SCHEMA)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)

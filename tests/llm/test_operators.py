@@ -159,6 +159,14 @@ def test_best_items_with_ties_and_unusable_vectors(spark):
     assert sorted(map(tuple, top_k_search.exact_top_k(items.where("id % 10 = 0"), items, 5).collect())) == expected
 
 
+def test_blocks_of_vectors_are_not_broadcast(spark):
+    items = spark.range(300).selectExpr("id", "array(id % 7, id % 5 - 2, 0) AS weights")
+    found = top_k_search.exact_top_k(items.where("id % 50 = 0"), items, 5)
+    assert len(found.collect()) == 30
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
