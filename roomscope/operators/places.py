@@ -96,9 +96,9 @@ def nearest(points: DataFrame, others: DataFrame) -> DataFrame:
         cell = F.struct(away.alias("away"), *[F.col(f"inner_{c}").alias(c) for c in cell_names])
         # A point has some thousand such cells at most, as filled cells lie on a surface.
         found = searched.join(dealt_anew(inner), cell_names).groupBy("id", "latitude", "longitude", *AXES)
-        found = found.agg(F.collect_list(cell).alias("found"))
-        closest = F.array_min("found")["away"]
-        kept = F.filter("found", lambda c: c["away"] <= closest + side * 3**0.5 + SLACK)
+        # The least is a column of its own: inside the filter it would be sought anew for every cell.
+        found = found.agg(F.collect_list(cell).alias("found"), F.min(away).alias("closest"))
+        kept = F.filter("found", lambda c: c["away"] <= F.col("closest") + side * 3**0.5 + SLACK)
         searched = found.select("id", "latitude", "longitude", *AXES, F.explode(kept).alias("cell"))
         searched = searched.select("id", "latitude", "longitude", *AXES, *[F.col(f"cell.{c}").alias(c) for c in cell_names])
     here = places.select("id", "latitude", "longitude", *cells(side))

@@ -39,6 +39,15 @@ def test_nearest_listing_however_far(spark, n):
         assert found[i][0] in near and right.index(right[found[i][0]]) == found[i][0]  # the first of its place
 
 
+def test_the_closest_cell_is_sought_once_for_each_point(spark):
+    spots = [(i, 47.0 + i % 40 * 0.001, -122.0 + i // 40 * 0.001) for i in range(1600)]
+    table = spark.createDataFrame(spots, "id long, latitude double, longitude double")
+    found = places.nearest(table, table)
+    # A search for the least inside the filter would run through all cells again for each cell.
+    assert "array_min" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert all(r["id"] == r["nearest_id"] for r in found.collect())
+
+
 @pytest.mark.parametrize("radius", [0.05, 30, 9000])
 def test_all_pairs_within_a_distance(spark, radius):
     spots = points(3, 90)
