@@ -100,7 +100,7 @@ def _word_table(definition: str) -> WordTable:
 
 
 def _cut(batch: pa.RecordBatch, table: WordTable, capacity: int) -> pa.RecordBatch:
-    """The pieces of a batch's documents; ``row`` and ``doc_id`` are those of the document."""
+    """The pieces of a batch's documents; ``row``, ``kind`` and ``doc_id`` are those of the document."""
     closing = np.array([CLOSING_ID], dtype="<u4").tobytes()
     out = {"at": [], "piece": [], "start": [], "length": [], "token_ids": []}
     for at, text in enumerate(batch.column("text").to_pylist()):
@@ -110,7 +110,7 @@ def _cut(batch: pa.RecordBatch, table: WordTable, capacity: int) -> pa.RecordBat
             for name, value in zip(out, (at, piece, start // 4, len(part) // 4, part), strict=True):
                 out[name].append(value)
     rows = pa.array(out.pop("at"), type=pa.int64())
-    columns = {"row": batch.column("row").take(rows), "doc_id": batch.column("doc_id").take(rows)}
+    columns = {name: batch.column(name).take(rows) for name in ("row", "kind", "doc_id")}
     return pa.RecordBatch.from_pydict(columns | {"piece": pa.array(out.pop("piece"), type=pa.int32())} | out)
 
 
@@ -201,16 +201,31 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return sequence, offset
 
 
+def pack_kinds(lengths: np.ndarray, kinds: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``pack_lengths``, but pieces of different kinds never share a sequence."""
+    sequence, offset = np.zeros((2, len(lengths)), dtype=np.int64)
+    number = 0
+    for kind in np.unique(kinds):
+        own = np.flatnonzero(kinds == kind)
+        packed, offset[own] = pack_lengths(lengths[own], capacity)
+        sequence[own] = number + packed
+        number += int(packed.max()) + 1
+    # The kinds' sequences take turns, in the order of the pieces.
+    places = np.bincount(sequence, weights=lengths * np.arange(len(lengths))) / np.bincount(sequence, weights=lengths)
+    return np.argsort(np.argsort(places, kind="stable"))[sequence], offset
+
+
 def _packed(pieces: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
     """Pack the pieces of one partition, group by group."""
     group, tokens, number = [], 0, None
 
     def finish() -> Generator[pa.RecordBatch, None, int]:
-        sequence, offset = pack_lengths(np.concatenate([part.column("length").to_numpy() for part in group]), capacity)
+        lengths, kinds = (np.concatenate([part.column(name).to_numpy() for part in group]) for name in ("length", "kind"))
+        sequence, offset = pack_kinds(lengths, kinds, capacity)
         at = 0
         for part in group:
             here = slice(at, at + part.num_rows)
-            columns = {name: part.column(name) for name in part.schema.names if name != "row"}
+            columns = {name: part.column(name) for name in part.schema.names if name not in ("row", "kind")}
             yield pa.RecordBatch.from_pydict(columns | {"sequence_id": number + sequence[here], "offset": offset[here]})
             at += part.num_rows
         return int(sequence.max()) + 1
@@ -229,13 +244,15 @@ def _packed(pieces: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Reco
         yield from finish()
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS, apart: str | None = None
+) -> DataFrame:
     """``(doc_id, piece, start, length, token_ids, sequence_id, offset)`` of all pieces.
 
     The pieces of a sequence fill it from offset 0 without gaps, and sequences
     are numbered in the order of the documents. ``token_ids`` are little-endian
     unsigned 32-bit numbers. The tokenizer file is read on the driver and sent
-    to the executors.
+    to the executors. Documents that differ in the column ``apart`` share no sequence.
     """
     with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())
@@ -246,7 +263,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capa
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, token_ids binary, sequence_id long, offset long"
-    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(work, schema)
+    kind = F.xxhash64(apart) if apart else F.lit(0).cast("long")
+    return documents.select(F.monotonically_increasing_id().alias("row"), kind.alias("kind"), "doc_id", "text").mapInArrow(work, schema)
 
 
 def in_file_order(documents: DataFrame) -> DataFrame:

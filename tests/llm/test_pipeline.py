@@ -57,3 +57,15 @@ def test_sequences_follow_the_training_order_and_hold_their_tokens(spark, tmp_pa
     assert ids == {i: [*tokenizer.encode(text, add_special_tokens=False).ids, packing.CLOSING_ID] for i, text, *_ in rows}
     by_sequence = sorted(found, key=lambda r: (r["sequence_id"], r["offset"]))
     assert np.corrcoef([r["doc_id"] for r in by_sequence], np.arange(len(found)))[0, 1] > 0.5
+
+
+def test_no_sequence_mixes_languages_also_found_ones(spark, tmp_path):
+    texts = {"en": "the river and the house by the road", "de": "der Fluss und das Haus an der Straße"}
+    rows = [(i, texts[lang] + f" {i}", lang if i < 80 else None, "a") for i in range(120) for lang in [("en", "de")[i % 2]]]
+    docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    corpus_pipeline.keep_known_languages(spark, docs, "").coalesce(1).write.parquet(f"{tmp_path}/docs")
+    packed = corpus_pipeline.pack_sequences(spark, spark.read.parquet(f"{tmp_path}/docs"), "").collect()
+    languages = {}
+    for r in packed:
+        languages.setdefault(r["sequence_id"], set()).add(r["doc_id"] % 2)
+    assert len(packed) == 120 and all(len(found) == 1 for found in languages.values())
