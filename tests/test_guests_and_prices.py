@@ -27,6 +27,14 @@ def test_stays_of_a_very_active_guest_are_all_paired(spark, monkeypatch, block):
     assert len(found) > 100
 
 
+def test_pairs_of_listings_stay_in_the_task_that_counts_them(spark):
+    stays = spark.createDataFrame([(g, i) for g in range(3) for i in range(200)], "guest long, listing_id long")
+    shared = costays.shared_guests(stays, 3)
+    assert shared.count() == 200 * 199 / 2
+    after_counting, counting, _ = shared._jdf.queryExecution().executedPlan().toString().partition("FlatMapGroupsInArrow")
+    assert counting and "Exchange" not in after_counting
+
+
 def test_quantiles_are_within_their_error_and_months_add_up(spark, data_root, scratch):
     folder = os.path.join(data_root, "sf0.01")
     listings, calendar = (read_table(spark, folder, name) for name in ("listings", "calendar_days"))
