@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roomscope import checksql as q
 from roomscope.functions.parsing import parse_int64, parse_price
 from roomscope.operators.cleaning import valid_day
+from roomscope.session import written_out
 from roomscope.sources.listing_lines import count_listing_lines, parse_listing_lines, quarantined_listing_lines
 from roomscope.sources.tables import read_text_lines
 
@@ -23,13 +24,21 @@ EXPORTS = ("listings", "calendar", "neighborhoods")
 COUNTS = ("n_lines", "n_headers", "n_rejected", "n_repeated", "n_loaded", "n_valued")
 
 
+def _spaced(value: Column, *breaks: str) -> Column:
+    # Plain searches: a regular expression for each value would take most of an export's time.
+    for text in breaks:
+        value = F.replace(value, F.lit(text), F.lit(" "))
+    return value
+
+
 def _one_line(value: Column) -> Column:
-    return F.regexp_replace(value.cast("string"), "\\r\\n|[\\r\\n]", " ")
+    return _spaced(value, "\r\n", "\r", "\n")
 
 
 def _joined(table: DataFrame, *columns: str) -> DataFrame:
     """One line per row; a missing last field is left out with its tab."""
-    return table.select(F.concat_ws("\t", *[F.translate(_one_line(F.col(c)), "\t", " ") for c in columns]).alias("line"))
+    texts = [_spaced(_one_line(F.col(name)), "\t") if kind == "string" else F.col(name).cast("string") for name, kind in table.select(*columns).dtypes]
+    return table.select(F.concat_ws("\t", *texts).alias("line"))
 
 
 def write_exports(listing_lines: DataFrame, calendar_days: DataFrame, neighborhood_map: DataFrame, path: str) -> None:
@@ -75,9 +84,11 @@ def import_exports(spark: SparkSession, path: str, output_path: str) -> DataFram
     counts = {"listings": count_listing_lines(listing_lines)}
     tables = {"listings": parse_listing_lines(listing_lines)}
     for name, part in parts.items():
-        rejected.append(part.where(~fits[name]).select(F.lit(name).alias("export"), "line_no", "line"))
-        counts[name] = part.agg(F.count("*").alias("n_lines"), F.lit(0).alias("n_headers"), F.count_if(~fits[name]).alias("n_rejected"))
-        tables[name] = part.where(fits[name]).drop("line_no", "line")
+        # Parsed once. Only rejected lines keep their text.
+        part = written_out(part.withColumn("line", F.when(~fits[name], F.col("line"))), f"parsed-{name}")
+        rejected.append(part.where("line IS NOT NULL").select(F.lit(name).alias("export"), "line_no", "line"))
+        counts[name] = part.agg(F.count("*").alias("n_lines"), F.lit(0).alias("n_headers"), F.count("line").alias("n_rejected"))
+        tables[name] = part.where("line IS NULL").drop("line_no", "line")
     _written(reduce(DataFrame.unionByName, rejected), f"{output_path}/rejected")
 
     report = []

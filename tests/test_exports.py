@@ -5,6 +5,7 @@ import os
 import pytest
 
 from roomscope.plans import jobs
+from roomscope.sources import exports
 from roomscope.sources.tables import SCHEMAS, read_table
 
 
@@ -48,3 +49,10 @@ def test_rejected_lines_keep_their_number(spark, scratch):
     rejected = spark.read.parquet(f"{scratch}/tables/rejected").collect()
     assert sorted((r["export"], r["line_no"]) for r in rejected) == [("calendar", 2), ("calendar", 3), ("listings", 4)]
     assert [r["neighborhood"] for r in spark.read.parquet(f"{scratch}/tables/neighborhoods").collect()] == [None, "", "a b "]
+
+
+def test_lines_are_joined_without_regular_expressions(spark):
+    days = spark.createDataFrame([(1, "a\r\nb", "c\rd\n\re", "\t$1"), (2, "", None, None)], SCHEMAS["calendar_days"])
+    lines = exports._joined(days, *days.columns)
+    assert [r["line"] for r in lines.collect()] == ["1\ta b\tc d  e\t $1", "2\t"]
+    assert "regexp" not in lines._jdf.queryExecution().analyzed().toString()
