@@ -13,11 +13,18 @@ listing as target at once, pairs come from an equi-join on a 3-D grid over
 unit vectors rather than from a cross join: two points closer than ``km``
 along the sphere are closer than a chord ``c`` in space, so each candidate is
 copied into the at most eight grid cells of side ``2c`` that its ``±c`` box
-touches, and each target looks only in its own cell.
+touches, and each target looks only in its own cell. In a dense city the pairs
+of a cell grow with the square of its listings, so they are never rows: a task
+takes a block of a cell's targets and one of its candidates, counts the shared
+amenities there, and hands on only each target's best.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -25,11 +32,25 @@ from roomscope import checksql as q
 from roomscope.functions.geo import chord_threshold, haversine_km, unit_vector
 from roomscope.functions.text import amenity_list
 from roomscope.operators.availability import listings_free_on_date
+from roomscope.session import dealt_anew, written_out
 
 # Relative and absolute slack on the grid's chord bound so rounding can never
 # hide a qualifying pair; the exact distance test is applied afterwards.
 _GRID_SLACK_REL, _GRID_SLACK_ABS = 1e-9, 1e-12
 
+# A cell's listings of one room type are dealt to blocks of about so many.
+TARGETS_PER_BLOCK, CANDIDATES_PER_BLOCK = 16_384, 65_536
+
+# Within a block so many targets, candidates and amenities are multiplied at once.
+_TARGETS_AT_ONCE, _CANDIDATES_AT_ONCE, _AMENITIES_AT_ONCE = 512, 2048, 512
+
+_CELL = ["room_type", "cx", "cy", "cz"]
+_BLOCK = [*_CELL, "t_part", "c_part"]
+_FOUND = (
+    "target_id long, t_latitude double, t_longitude double, "
+    "id long, latitude double, longitude double, price double, common_amenities long"
+)
+
 
 def _common_amenities(candidate: Column, target: Column) -> Column:
     """Items of the candidate's list, repeats included, found in the target's list."""
@@ -130,6 +151,103 @@ def _cell(v: Column, side: float) -> Column:
     return F.floor(v / side)
 
 
+def _reach(km: float) -> tuple[float, float]:
+    """The chord of ``km`` and the slack that covers rounding."""
+    chord = chord_threshold(km)
+    return chord, abs(chord) * _GRID_SLACK_REL + _GRID_SLACK_ABS
+
+
+class _Amenities:
+    """Amenity counts of a block's rows, for the amenities that both sides of the block know."""
+
+    def __init__(self, codes: np.ndarray, sizes: np.ndarray, known: np.ndarray):
+        self._cuts = np.concatenate([[0], np.cumsum(sizes)])
+        self._rows = np.repeat(np.arange(len(sizes)), sizes)
+        self._columns = known[codes]
+
+    def counts(self, start: int, stop: int, first: int, width: int) -> np.ndarray:
+        """How often each of the rows from ``start`` has each of ``width`` amenities from ``first``."""
+        items = slice(self._cuts[start], self._cuts[stop])
+        rows, columns = self._rows[items] - start, self._columns[items] - first
+        used = (columns >= 0) & (columns < width)
+        flat = np.bincount(rows[used] * width + columns[used], minlength=(stop - start) * width)
+        return flat.reshape(stop - start, width).astype(np.float32)
+
+
+def _encoded(targets: pa.Table, candidates: pa.Table) -> tuple[_Amenities, _Amenities, int]:
+    """The amenities of both sides under common numbers, and how many numbers there are."""
+    lists = [pa.concat_arrays(side.column("amenities").chunks) for side in (targets, candidates)]
+    names = pa.chunked_array([x.flatten() for x in lists]).combine_chunks().dictionary_encode()
+    codes = np.split(names.indices.to_numpy(), [len(lists[0].flatten())])
+    common = np.intersect1d(*codes)
+    known = np.full(len(names.dictionary), -1)
+    known[common] = np.arange(len(common))
+    sides = [_Amenities(c, x.value_lengths().to_numpy(), known) for c, x in zip(codes, lists, strict=True)]
+    return *sides, len(common)
+
+
+def _places(side: pa.Table, prefix: str = "") -> np.ndarray:
+    """Unit vectors of the rows' coordinates."""
+    lat, lon = (np.radians(side.column(prefix + name).to_numpy()) for name in ("latitude", "longitude"))
+    with np.errstate(invalid="ignore"):  # an infinite coordinate is near nothing
+        return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+
+def _best_of_block(km: float, top_n: int, exclude_self: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Selects the pairs of a block that can be among a target's ``top_n``.
+
+    Pairs whose distance is ``km`` but for rounding are handed on besides the best, for the exact test.
+    """
+    chord, slack = _reach(km)
+    surely, maybe = max(chord - slack, 0.0) ** 2, (chord + slack) ** 2
+    none = np.empty((3, 0), dtype=np.int64)
+
+    def search(targets: pa.Table, candidates: pa.Table) -> Iterator[np.ndarray]:
+        """Row of the target, row of the candidate and number of shared amenities."""
+        if not targets.num_rows or not candidates.num_rows:
+            return
+        wanted, offered, n_amenities = _encoded(targets, candidates)
+        ceiling, price = targets.column("ceiling").to_numpy(), candidates.column("price").to_numpy()
+        t_places, places = _places(targets, "t_"), _places(candidates)
+        if exclude_self:
+            target_ids, ids = targets.column("target_id").to_numpy(), candidates.column("id").to_numpy()
+        for low in range(0, targets.num_rows, _TARGETS_AT_ONCE):
+            high = min(low + _TARGETS_AT_ONCE, targets.num_rows)
+            best = none
+            least = np.full(high - low, -1, dtype=np.float32)  # a candidate must share more to enter a full list
+            start, step = 0, 128
+            while start < candidates.num_rows:
+                stop = min(start + step, candidates.num_rows)
+                shared = np.zeros((high - low, stop - start), dtype=np.float32)
+                for first in range(0, n_amenities, _AMENITIES_AT_ONCE):
+                    columns = first, min(_AMENITIES_AT_ONCE, n_amenities - first)
+                    shared += np.minimum(wanted.counts(low, high, *columns), 1) @ offered.counts(start, stop, *columns).T
+                t, c = np.nonzero((shared > least[:, None]) & (price[start:stop] <= ceiling[low:high, None]))
+                pairs = np.stack([t + low, c + start, shared[t, c].astype(np.int64)])
+                if exclude_self:
+                    pairs = pairs[:, target_ids[pairs[0]] != ids[pairs[1]]]
+                gap = ((t_places[pairs[0]] - places[pairs[1]]) ** 2).sum(axis=1)
+                yield pairs[:, (gap >= surely) & (gap <= maybe)]
+                best = np.concatenate([best, pairs[:, gap < surely]], axis=1)
+                best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+                place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+                best, place = best[:, place < top_n], place[place < top_n]
+                last = best[:, place == top_n - 1]
+                least[last[0] - low] = last[2]
+                start, step = stop, min(2 * step, _CANDIDATES_AT_ONCE)
+            yield best
+
+    def select(targets: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("id")  # equal counts rank by id, so the earlier row wins
+        t, c, common = np.concatenate([none, *search(targets, candidates)], axis=1)
+        left = targets.select(["target_id", "t_latitude", "t_longitude"]).take(pa.array(t))
+        right = candidates.select(["id", "latitude", "longitude", "price"]).take(pa.array(c))
+        columns = [*left.columns, *right.columns, pa.array(common)]
+        return pa.table(columns, names=[*left.column_names, *right.column_names, "common_amenities"])
+
+    return select
+
+
 def alternatives_for_all_listings(
     listings_clean: DataFrame,
     calendar: DataFrame,
@@ -142,56 +260,67 @@ def alternatives_for_all_listings(
     """Ranked alternatives for every listing as target: ``(target_id, rank, id, ...)``.
 
     Targets or candidates without a price or coordinates can never qualify
-    and are dropped before the join.
+    and are dropped first. The others are written to the session's scratch
+    folder once, as they are read several times.
     """
-    reach = chord_threshold(km) * (1 + _GRID_SLACK_REL) + _GRID_SLACK_ABS
+    reach = sum(_reach(km))
     side = 2 * reach
+    free = listings_free_on_date(calendar, date).withColumn("free", F.lit(True))
     located = listings_clean.where(
-        F.col("price").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    ).select("id", "room_type", "price", "latitude", "longitude", amenity_list("amenities").alias("amenities"))
+        F.col("room_type").isNotNull()
+        & F.col("price").isNotNull()
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+    ).join(free, F.col("id") == F.col("listing_id"), "left")
+    located = written_out(
+        located.select(
+            "id", "room_type", "price", "latitude", "longitude", amenity_list("amenities").alias("amenities"), "free"
+        ),
+        "located-listings",
+    )
     x, y, z = unit_vector(F.col("latitude"), F.col("longitude"))
 
+    # Columns that both sides keep get a new identity here, so that Spark can tell the sides apart.
     targets = located.select(
+        F.col("room_type").alias("room_type"),
+        _cell(x, side).alias("cx"),
+        _cell(y, side).alias("cy"),
+        _cell(z, side).alias("cz"),
         F.col("id").alias("target_id"),
-        F.col("room_type").alias("t_room_type"),
-        F.col("price").alias("t_price"),
+        _price_ceiling(F.col("price"), pct).alias("ceiling"),
         F.col("latitude").alias("t_latitude"),
         F.col("longitude").alias("t_longitude"),
-        F.col("amenities").alias("t_amenities"),
-        _cell(x, side).alias("t_cx"),
-        _cell(y, side).alias("t_cy"),
-        _cell(z, side).alias("t_cz"),
+        F.col("amenities").alias("amenities"),
     )
-
-    free = listings_free_on_date(calendar, date)
-    candidates = located.join(free, located["id"] == free["listing_id"], "left_semi")
+    if exclude_self:
+        targets = targets.where(F.col("target_id").isNotNull())
 
     def cells(v: Column) -> Column:
         return F.explode(F.sequence(_cell(v - reach, side), _cell(v + reach, side)))
 
-    spread = (
-        candidates.withColumn("cx", cells(x))
-        .withColumn("cy", cells(y))
-        .withColumn("cz", cells(z))
+    candidates = (
+        located.where("free").drop("free").withColumn("cx", cells(x)).withColumn("cy", cells(y)).withColumn("cz", cells(z))
     )
-    pairs = spread.join(
-        targets,
-        (spread["room_type"] == targets["t_room_type"])
-        & (spread["cx"] == targets["t_cx"])
-        & (spread["cy"] == targets["t_cy"])
-        & (spread["cz"] == targets["t_cz"])
-        & (spread["price"] <= _price_ceiling(targets["t_price"], pct)),
+
+    def parts(rows: DataFrame, per_block: int, name: str) -> DataFrame:
+        return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / per_block).alias(name))
+
+    # Cells without a target or a candidate drop out here.
+    sizes = dealt_anew(
+        parts(targets, TARGETS_PER_BLOCK, "t_parts").join(parts(candidates, CANDIDATES_PER_BLOCK, "c_parts"), _CELL)
     )
-    if exclude_self:
-        pairs = pairs.where(F.col("id") != F.col("target_id"))
-    scored = pairs.withColumn("distance_km", _distance()).where(F.col("distance_km") < km)
-    scored = scored.select(
-        "target_id",
-        "id",
-        _common_amenities(F.col("amenities"), F.col("t_amenities")).alias("common_amenities"),
-        "distance_km",
-        "price",
+
+    def blocks(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row in one part of its own side, once for every part of the other."""
+        placed = rows.join(sizes, _CELL).withColumn(f"{own}_part", F.pmod(F.xxhash64(key), f"{own}_parts"))
+        every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_parts") - 1))
+        return placed.withColumn(f"{other}_part", every).drop("t_parts", "c_parts")
+
+    pairs = blocks(targets, "target_id", "t", "c").groupBy(*_BLOCK).cogroup(
+        blocks(candidates, "id", "c", "t").groupBy(*_BLOCK)
     )
+    found = pairs.applyInArrow(_best_of_block(km, top_n, exclude_self), _FOUND)
+    scored = found.withColumn("distance_km", _distance()).where(F.col("distance_km") < km)
     w = Window.partitionBy("target_id").orderBy(F.desc("common_amenities"), F.asc("id"))
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("rank") <= top_n).select(

@@ -63,3 +63,49 @@ def test_grid_join_matches_brute_force(spark, km):
     assert got == want
     if km >= 2.0:
         assert len(got) > 0
+
+
+def crowded_place(spark, n):
+    # Invented listings that all lie within a few hundred metres of each other.
+    rows = [(i, i, "h", f"L{i}", "C", ROOMS[0], f"${50 + i % 7}.00", AMENITIES[i % 5], "d",
+             repr(40.7 + i % 31 * 1e-5), repr(-74.0 + i % 37 * 1e-5), None, 0, 1) for i in range(1, n + 1)]
+    listings = spark.createDataFrame(rows, SCHEMAS["listings"])
+    calendar = spark.createDataFrame([(i, DAY, "t", None) for i in range(1, n + 1)], SCHEMAS["calendar_days"])
+    return cleaning.clean_listings(listings), calendar
+
+
+def most_rows(node):
+    """The largest number of rows that a step of an executed plan put out."""
+    metric = node.metrics().get("numOutputRows")
+    children = node.children()
+    return max([metric.get().value() if metric.isDefined() else 0]
+               + [most_rows(children.apply(i)) for i in range(children.size())])
+
+
+def test_rows_do_not_grow_with_the_pairs_of_a_crowded_place(spark):
+    n, top_n = 600, 3
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what each step did
+    try:
+        result = recommend.alternatives_for_all_listings(*crowded_place(spark, n), DAY, 25.0, 2.0, top_n)
+        assert len(result.collect()) == n * top_n
+        assert most_rows(result._jdf.queryExecution().executedPlan()) <= n * 8
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+@pytest.mark.parametrize("exclude_self", [False, True])
+def test_places_split_into_blocks_match_brute_force(spark, monkeypatch, exclude_self):
+    for name, size in (("TARGETS_PER_BLOCK", 40), ("CANDIDATES_PER_BLOCK", 30), ("_TARGETS_AT_ONCE", 16),
+                       ("_CANDIDATES_AT_ONCE", 16), ("_AMENITIES_AT_ONCE", 2)):
+        monkeypatch.setattr(recommend, name, size)
+    listings, calendar = crowded_place(spark, 300)
+    got = recommend.alternatives_for_all_listings(listings, calendar, DAY, 2.0, 0.05, 4, exclude_self).collect()
+    want = brute_force(listings, calendar, 2.0, 0.05, 5 if exclude_self else 4).collect()
+    if exclude_self:
+        others = sorted(tuple(r) for r in want if r["target_id"] != r["id"])
+        want = []
+        for row in others:
+            rank = 1 + sum(w[0] == row[0] for w in want)
+            want += [(row[0], rank, *row[2:])] if rank <= 4 else []
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
