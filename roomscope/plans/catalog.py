@@ -109,6 +109,16 @@ def _reported_distance_sql(sql: str, columns: list[str]) -> str:
     return f"SELECT {cols} FROM ({sql})"
 
 
+# Sums of fractions are reported to 12 significant digits: later ones only reflect
+# the order in which rows were added, which differs between runs.
+def _reported_sum(df: DataFrame, name: str) -> DataFrame:
+    return df.withColumn(name, F.when(F.col(name).isNotNull(), F.format_string("%.11e", name).cast("double")))
+
+
+def _reported_sum_sql(sql: str, name: str) -> str:
+    return f"SELECT * REPLACE (CAST(printf('%.11e', {name}) AS DOUBLE) AS {name}) FROM ({sql})"
+
+
 def _fill(sql: str, **params: object) -> str:
     for key, value in params.items():
         sql = sql.replace("{" + key + "}", str(value))
@@ -278,17 +288,19 @@ CITY_ROOM_TYPE_PRICE_REPORT_SQL = market.CITY_ROOM_TYPE_PRICE_REPORT_SQL
 
 
 def city_nights_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, "city_nights_report", jobs.city_nights_report, _t(spark, data_dir, "listings"))
+    report = _report(spark, "city_nights_report", jobs.city_nights_report, _t(spark, data_dir, "listings"))
+    return _reported_sum(report, "nights")
 
 
-CITY_NIGHTS_REPORT_SQL = market.CITY_NIGHTS_REPORT_SQL
+CITY_NIGHTS_REPORT_SQL = _reported_sum_sql(market.CITY_NIGHTS_REPORT_SQL, "nights")
 
 
 def city_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _report(spark, "city_revenue_report", jobs.city_revenue_report, _t(spark, data_dir, "listings"))
+    report = _report(spark, "city_revenue_report", jobs.city_revenue_report, _t(spark, data_dir, "listings"))
+    return _reported_sum(report, "revenue")
 
 
-CITY_REVENUE_REPORT_SQL = market.CITY_REVENUE_REPORT_SQL
+CITY_REVENUE_REPORT_SQL = _reported_sum_sql(market.CITY_REVENUE_REPORT_SQL, "revenue")
 
 
 def host_concentration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,17 +341,17 @@ CITY_COUNT_SQL = market.CITY_COUNT_SQL
 
 
 def avg_reviews_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.avg_reviews_by_city(_clean(spark, data_dir))
+    return _reported_sum(market.avg_reviews_by_city(_clean(spark, data_dir)), "avg_reviews_per_month")
 
 
-AVG_REVIEWS_BY_CITY_SQL = market.AVG_REVIEWS_BY_CITY_SQL
+AVG_REVIEWS_BY_CITY_SQL = _reported_sum_sql(market.AVG_REVIEWS_BY_CITY_SQL, "avg_reviews_per_month")
 
 
 def nights_booked_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market.nights_booked_total(_clean(spark, data_dir))
+    return _reported_sum(market.nights_booked_total(_clean(spark, data_dir)), "nights")
 
 
-NIGHTS_BOOKED_TOTAL_SQL = market.NIGHTS_BOOKED_TOTAL_SQL
+NIGHTS_BOOKED_TOTAL_SQL = _reported_sum_sql(market.NIGHTS_BOOKED_TOTAL_SQL, "nights")
 
 
 def listings_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
